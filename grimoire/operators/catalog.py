@@ -111,3 +111,61 @@ def slug_collisions(entries: DataFrame) -> DataFrame:
         .where(F.col("key_count") >= 2)
         .select("id", "card_keys", F.col("key_count").cast("bigint"))
     )
+
+
+# Incremental catalog ------------------------------------------------------------------------------
+#
+# The catalog folder holds two tables, both partitioned by a hash bucket of card_key:
+#   history/  every distinct landed row seen so far (partitioned by bucket and batch id);
+#   current/  one current entry per card_key with its version count (partitioned by bucket).
+# An upsert writes the batch's distinct rows into its own (bucket, batch) partitions, then
+# recomputes only the touched buckets of `current` from history. Writing a batch again
+# replaces the same partitions, and recomputing deduplicates by row digest, so replays and
+# re-deliveries of already-seen rows leave the catalog unchanged.
+
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("card_key"), F.lit(n_buckets)).cast("int")
+
+
+def upsert_catalog(entries: DataFrame, folder: str, batch_id: int, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a batch of landed entries into the catalog at `folder`."""
+    spark = entries.sparkSession
+    history_path = f"{folder.rstrip('/')}/history"
+    current_path = f"{folder.rstrip('/')}/current"
+    rows = (
+        with_digests(entries.select(*ENTRY_COLUMNS))
+        .drop("faces_digest")
+        .dropDuplicates(["card_key", "row_digest"])
+        .withColumn("bucket", _bucket(n_buckets))
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    )
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "batch_id")
+        .parquet(history_path)
+    )
+    # One value per touched bucket: at most n_buckets small integers reach the driver.
+    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    history = spark.read.parquet(history_path).where(F.col("bucket").isin(touched))
+    entry = F.struct(*[F.col(c) for c in ENTRY_COLUMNS if c != "card_key"])
+    refreshed = history.groupBy("bucket", "card_key").agg(
+        F.max_by(entry, currency_order()).alias("entry"),
+        F.count_distinct("row_digest").alias("version_count"),
+    ).select("bucket", "card_key", "entry.*", F.col("version_count").cast("bigint"))
+    (
+        refreshed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(current_path)
+    )
+
+
+def read_catalog(spark, folder: str) -> DataFrame:
+    """The current catalog table: one row per card_key with its current entry."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/current").drop("bucket")

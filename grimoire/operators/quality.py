@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from grimoire import schemas
 
-SCHEMA_VIOLATIONS = T.StructType.fromDDL(
-    "table_name string, column_name string, violation string, expected_type string, actual_type string"
+SCHEMA_VIOLATIONS = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("table_name", "column_name", "violation", "expected_type", "actual_type")]
 )
 
 

@@ -17,8 +17,25 @@ _LEGALITIES = T.MapType(_S, _S)
 _RULINGS = T.ArrayType(T.StructType([T.StructField("date", _S), T.StructField("text", _S)]))
 
 
+_SIMPLE = {
+    "string": _S,
+    "bigint": _L,
+    "double": _D,
+    "boolean": _B,
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
+    "array<string>": _STRINGS,
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat struct from 'name type, ...' (simple types only), usable without a session."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _SIMPLE[type_name]))
+    return T.StructType(fields)
 
 
 # One face of a card as the catalog feed delivers it.
