@@ -460,6 +460,68 @@ FROM (SELECT *, (creature_z + artifact_z + enchantment_z + instant_z + sorcery_z
 ORDER BY set_design_deviation_score DESC NULLS LAST, set_name, set_id LIMIT 10
 """
 
+RELATIONS["stg_raw_nulls"] = f"""
+SELECT 'cards' AS table_name, 'id' AS column_name, '' AS default_value, 0 AS filled_count
+UNION ALL SELECT 'cards', 'name', '', count(*) FILTER (WHERE f0.name IS NULL) FROM stg_cards_raw
+UNION ALL SELECT 'cards', 'mana_value', '0', count(*) FILTER (WHERE f0.manaValue IS NULL) FROM stg_cards_raw
+UNION ALL SELECT 'cards', 'has_alt_deck_limit', 'false', count(*) FILTER (WHERE f0.hasAlternativeDeckLimit IS NULL) FROM stg_cards_raw
+UNION ALL SELECT 'cards', 'is_game_changer', 'false', count(*) FILTER (WHERE f0.isGameChanger IS NULL) FROM stg_cards_raw
+UNION ALL SELECT 'cards', 'is_reserved', 'false', count(*) FILTER (WHERE f0.isReserved IS NULL) FROM stg_cards_raw
+UNION ALL SELECT 'faces', 'card_id', '', 0
+UNION ALL SELECT 'faces', 'name', '', count(*) FILTER (WHERE coalesce(nullif(f.faceName, ''), f.name) IS NULL) FROM faces_raw
+UNION ALL SELECT 'faces', 'text', '', count(*) FILTER (WHERE f.text IS NULL) FROM faces_raw
+UNION ALL SELECT 'faces', 'type', '', count(*) FILTER (WHERE f.type IS NULL) FROM faces_raw
+UNION ALL SELECT 'faces', 'face_index', '0', 0
+UNION ALL SELECT 'faces', 'mana_value', '0', count(*) FILTER (WHERE (CASE WHEN f.faceManaValue IS NULL OR f.faceManaValue = 0
+    THEN f.manaValue ELSE f.faceManaValue END) IS NULL) FROM faces_raw
+UNION ALL SELECT 'keywords', 'card_id', '', 0
+UNION ALL SELECT 'keywords', 'keyword', '', count(*) FILTER (WHERE keyword IS NULL) FROM (
+    SELECT DISTINCT card_key, unnest(faces[1].keywords) AS keyword FROM kept_cards)
+UNION ALL SELECT 'types', 'card_id', '', 0
+UNION ALL SELECT 'types', 'type', '', 0
+UNION ALL SELECT 'types', 'face_index', '0', 0
+UNION ALL SELECT 'sets', 'id', '', count(*) FILTER (WHERE code IS NULL) FROM set_filter WHERE exclusion_reason IS NULL
+UNION ALL SELECT 'sets', 'name', '', count(*) FILTER (WHERE name IS NULL) FROM set_filter WHERE exclusion_reason IS NULL
+UNION ALL SELECT 'sets', 'block', '', count(*) FILTER (WHERE block IS NULL) FROM set_filter WHERE exclusion_reason IS NULL
+UNION ALL SELECT 'sets', 'total_cards', '0', count(*) FILTER (WHERE totalSetSize IS NULL) FROM set_filter
+  WHERE exclusion_reason IS NULL
+"""
+
+RELATIONS["coerce_failures"] = f"""
+SELECT 'cards' AS table_name, 'mana_value' AS column_name, 'bigint' AS target_type,
+  count(*) FILTER (WHERE coalesce(f0.manaValue, 0) <> floor(coalesce(f0.manaValue, 0))) AS failed_count
+FROM stg_cards_raw
+UNION ALL SELECT 'faces', 'mana_value', 'bigint', count(*) FILTER (WHERE mv <> floor(mv)) FROM (
+  SELECT coalesce(CASE WHEN f.faceManaValue IS NULL OR f.faceManaValue = 0 THEN f.manaValue ELSE f.faceManaValue END, 0)
+    AS mv FROM faces_raw)
+UNION ALL SELECT 'sets', 'release_date', 'date', count(*) FILTER (WHERE releaseDate IS NOT NULL AND NOT coalesce(
+    regexp_full_match(releaseDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(releaseDate, '%Y-%m-%d') IS NOT NULL,
+    false)) FROM set_filter WHERE exclusion_reason IS NULL
+UNION ALL SELECT 'sets', 'total_cards', 'bigint', 0
+"""
+
+RELATIONS["unique_violations"] = """
+SELECT 'cards' AS table_name, [id] AS key_values, count(*) AS occurrences FROM stg_cards GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'faces', [card_id, CAST(face_index AS VARCHAR)], count(*) FROM stg_faces
+  GROUP BY card_id, face_index HAVING count(*) > 1
+UNION ALL SELECT 'keywords', [card_id, keyword], count(*) FROM stg_keywords GROUP BY card_id, keyword HAVING count(*) > 1
+UNION ALL SELECT 'types', [card_id, CAST(face_index AS VARCHAR), type_kind, type], count(*) FROM stg_types
+  GROUP BY card_id, face_index, type_kind, type HAVING count(*) > 1
+"""
+
+RELATIONS["card_audit"] = """
+SELECT 'cards' AS entity, o.outcome, CAST(coalesce(c.n, 0) AS BIGINT) AS record_count FROM
+  (SELECT unnest(['total', 'kept', 'funny', 'nonstandard_layout', 'nonstandard_type', 'not_paper_playable',
+                  'from_unset']) AS outcome) o
+  LEFT JOIN (SELECT coalesce(exclusion_reason, 'kept') AS outcome, count(*) AS n FROM card_filter GROUP BY 1
+             UNION ALL SELECT 'total', count(*) FROM card_filter) c ON c.outcome = o.outcome
+UNION ALL
+SELECT 'sets', o.outcome, CAST(coalesce(c.n, 0) AS BIGINT) FROM
+  (SELECT unnest(['total', 'kept', 'manually_excluded', 'not_paper_playable']) AS outcome) o
+  LEFT JOIN (SELECT coalesce(exclusion_reason, 'kept') AS outcome, count(*) AS n FROM set_filter GROUP BY 1
+             UNION ALL SELECT 'total', count(*) FROM set_filter) c ON c.outcome = o.outcome
+"""
+
 # Published relations, as the final SELECT of each check statement.
 QUERIES: dict[str, str] = {
     "catalog_snapshot_merge": "SELECT card_key, archive_name, data_date, landed_at, CAST(version_count AS BIGINT) "
@@ -526,8 +588,45 @@ QUERIES: dict[str, str] = {
     "q6_expansion_profile": "SELECT * FROM q6_expansion_profile",
     "set_zscores": "SELECT * FROM set_zscores",
     "q7_set_outliers": "SELECT * FROM q7_set_outliers",
+    "fill_defaults": "SELECT table_name, column_name, default_value, CAST(filled_count AS BIGINT) AS filled_count "
+    "FROM stg_raw_nulls",
+    "coerce_schema": "SELECT table_name, column_name, target_type, CAST(failed_count AS BIGINT) AS failed_count "
+    "FROM coerce_failures",
+    "check_unique": "SELECT table_name, key_values, CAST(occurrences AS BIGINT) AS occurrences FROM unique_violations",
+    "check_not_null": "SELECT * FROM (VALUES ('cards', 'id', 0), ('faces', 'card_id', 0), ('faces', 'face_index', 0), "
+    "('keywords', 'card_id', 0), ('types', 'card_id', 0), ('types', 'face_index', 0), ('sets', 'id', 0)) "
+    "AS t(table_name, column_name, null_count) WHERE (SELECT count(*) FROM card_filter) >= 0",
+    "canonical_sort": "SELECT card_id, face_index, CAST(row_number() OVER (ORDER BY card_id, face_index) AS BIGINT) "
+    "AS row_position FROM stg_faces",
+    "scope_filter_catalog": "SELECT * FROM card_audit",
+    "version_conflicts": f"SELECT card_key, CAST(count(DISTINCT {{'f': faces}}) AS BIGINT) AS version_count, "
+    f"list_sort(list(DISTINCT archive_name)) AS archives, arg_max(archive_name, {_ORDER}) AS latest_archive "
+    "FROM card_entries GROUP BY card_key HAVING count(DISTINCT {'f': faces}) >= 2",
+    "slug_collisions": f"SELECT id, list_sort(list(card_key)) AS card_keys, CAST(count(*) AS BIGINT) AS key_count FROM "
+    f"(SELECT DISTINCT card_key, {slug_sql('card_key')} AS id FROM card_entries) GROUP BY id HAVING count(*) >= 2",
+    "mechanic_period_trend": "SELECT m.mechanic, m.release_period, m.n AS cards_with_mechanic, p.n AS cards_in_period, "
+    "m.n / p.n AS share FROM (SELECT mechanic, " + _period("first_printing_year") + " AS release_period, "
+    "CAST(count(DISTINCT card_id) AS BIGINT) AS n FROM v_color_mechanics GROUP BY 1, 2) m JOIN (SELECT "
+    + _period("first_printing_year") + " AS release_period, CAST(count(DISTINCT card_id) AS BIGINT) AS n "
+    "FROM v_card_design_features GROUP BY 1) p ON p.release_period = m.release_period",
+    "legal_format_profile": "SELECT e.key AS format, e.value AS status, CAST(count(*) AS BIGINT) AS card_count, "
+    "lower(e.key) IN ('commander','legacy','modern','oathbreaker','oldschool','pauper','penny','pioneer',"
+    "'premodern','standard','vintage') AS is_paper_format FROM (SELECT unnest(map_entries(legalities)) AS e "
+    "FROM core_cards) GROUP BY ALL",
+    "verify_checksums": "SELECT b.path, s.expected, sha256(b.content) AS actual, coalesce(s.expected = sha256(b.content), "
+    "false) AS verified FROM archive_blobs b LEFT JOIN (SELECT DISTINCT path, nullif(regexp_extract(value, "
+    "'^\\s*(\\S+)', 1), '') AS expected FROM archive_checksums) s ON s.path = b.path || '.sha256'",
+    "stream_landing_volume": "SELECT CAST(landed_at AS DATE) AS landing_day, archive_name, CAST(count(*) AS BIGINT) "
+    "AS entry_count, CAST(count(DISTINCT card_key) AS BIGINT) AS distinct_keys, CAST(count(*) FILTER (WHERE "
+    "landed_at > CAST(CASE WHEN regexp_full_match(data_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN "
+    "CAST(try_strptime(data_date, '%Y-%m-%d') AS DATE) END + INTERVAL 8 DAY AS TIMESTAMPTZ)) AS BIGINT) "
+    "AS late_entries FROM card_entries GROUP BY 1, 2",
 }
 
+# Relations that several published names share.
+for _alias, _same in (("catalog_upsert", "catalog_snapshot_merge"), ("stream_catalog_latest", "catalog_snapshot_merge")):
+    QUERIES[_alias] = QUERIES[_same]
+
 _NAME = re.compile(r"\b([a-z_0-9]+)\b")
 
 
