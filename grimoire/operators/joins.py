@@ -1,27 +1,20 @@
-"""Joins against small dimensions, broadcast only behind a size check."""
+"""Joins against small dimensions and one-row aggregates."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are shipped to every task; larger ones are shuffle-joined.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("grimoire.broadcast.maxRows", None)
-    return int(conf) if conf else DEFAULT_BROADCAST_MAX_ROWS
-
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Column | str | list, how: str = "inner") -> DataFrame:
-    """Join `big` to a dimension; broadcast the dimension only when its row count is within limit.
+    """Join `big` to a dimension without forcing a broadcast.
 
-    The count is one cheap job over the dimension. Beyond the limit the join is left to the
-    planner (sort-merge, with adaptive skew handling for hot keys on the big side).
+    The planner broadcasts the dimension only when its size estimate is below
+    spark.sql.autoBroadcastJoinThreshold, and adaptive execution re-checks that with the real
+    size once the dimension's stage has run; a larger dimension is shuffle-joined, with
+    adaptive skew splitting for hot keys on the big side. No hint is given, so a dimension that
+    grows with the data can never be broadcast by accident.
     """
-    if small.count() <= broadcast_limit(small):
-        return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
 

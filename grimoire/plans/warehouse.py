@@ -8,21 +8,45 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grimoire import rules
 from grimoire.operators import catalog, core, scope, staging, views
+from grimoire.session import ensure_checkpoint_dir
 from grimoire.sources import tables
 
 
 class Warehouse:
     """Layers of the card-design warehouse derived from landed entries and set records."""
 
-    def __init__(self, entries: DataFrame, set_records: DataFrame, rulings_weight: int = rules.RULINGS_WEIGHT):
+    def __init__(
+        self,
+        entries: DataFrame,
+        set_records: DataFrame,
+        rulings_weight: int = rules.RULINGS_WEIGHT,
+        materialize: bool = False,
+    ):
         self.entries = entries
         self.set_records = set_records
         self.rulings_weight = rulings_weight
+        self.materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Materialize a layer that several later steps read, in the shared checkpoint folder.
+
+        The merged catalog, the core tables and the card view each feed many relations; writing
+        them once keeps later plans short and avoids recomputing the merge for every consumer.
+        A lost executor then recomputes only from the last written layer.
+        """
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        written = df.checkpoint(eager=True)
+        df.unpersist()
+        return written
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "Warehouse":
@@ -39,7 +63,7 @@ class Warehouse:
 
     @cached_property
     def kept_cards(self) -> DataFrame:
-        return self.classified_cards.where(F.col("kept")).select("card_key", "faces")
+        return self._cut(self.classified_cards.where(F.col("kept")).select("card_key", "faces"))
 
     @cached_property
     def classified_sets(self) -> DataFrame:
@@ -63,12 +87,13 @@ class Warehouse:
     # Core --------------------------------------------------------------------------------
     @cached_property
     def core(self) -> dict[str, DataFrame]:
-        return build_core(self.staging)
+        built = build_core(self.staging)
+        return {name: self._cut(df) if name in ("cards", "card_faces") else df for name, df in built.items()}
 
     # Views -------------------------------------------------------------------------------
     @cached_property
     def design(self) -> DataFrame:
-        return views.v_card_design_features(self.core["cards"], self.core["types"], self.rulings_weight)
+        return self._cut(views.v_card_design_features(self.core["cards"], self.core["types"], self.rulings_weight))
 
     @cached_property
     def creatures(self) -> DataFrame:
