@@ -19,12 +19,10 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Column | str | list, how:
 
 
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate (a global total) to every row.
+    """Add the columns of a one-row aggregate (global totals) to every row of `df`.
 
-    The right side is a global aggregate, so its size is one row by construction; it is
-    broadcast and matched on a constant key, so no row pairs beyond one per left row arise.
+    The aggregate runs once as a scalar subquery whose struct value is handed to every task,
+    so no join of any kind is planned.
     """
-    key = "_single_row_key"
-    left = df.withColumn(key, F.lit(1))
-    right = one_row.withColumn(key, F.lit(1))
-    return left.join(F.broadcast(right), key).drop(key)
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("v")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])

@@ -165,3 +165,20 @@ def filter_audit(classified_cards: DataFrame, classified_sets: DataFrame, with_r
     )
     out = cards.unionByName(sets)
     return out if with_rules else out.drop("rules")
+
+
+def audit_document(audit: DataFrame) -> DataFrame:
+    """The filter audit as one JSON-ready row: counts per entity and outcome plus rule lists."""
+    return audit.agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("entity") == "cards", F.struct("outcome", "record_count")))
+        ).alias("cards"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("entity") == "sets", F.struct("outcome", "record_count")))
+        ).alias("sets"),
+        F.map_from_entries(
+            F.collect_list(
+                F.when(F.size("rules") > 0, F.struct(F.concat_ws(".", "entity", "outcome"), F.col("rules")))
+            )
+        ).alias("rules"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from grimoire import schemas
 from grimoire.operators import catalog, core, quality, reports, scope, staging, views
 from grimoire.plans.warehouse import Warehouse
+from grimoire.session import ensure_checkpoint_dir, run_folder
 from grimoire.sources import tables
 
 
@@ -22,7 +23,13 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
 
 # Catalog merge and audits -------------------------------------------------------------------
 def catalog_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.catalog_snapshot(tables.card_entries(spark, folder))
+    """Upsert every landed entry into a fresh catalog table and return its current rows."""
+    ensure_checkpoint_dir(spark)
+    out = run_folder(spark, "catalog")
+    catalog.upsert_catalog(tables.card_entries(spark, folder), out, batch_id=0)
+    return catalog.read_catalog(spark, out).select(
+        "card_key", "archive_name", "data_date", "landed_at", "version_count"
+    )
 
 
 def version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +78,12 @@ def filter_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit counts and rule lists; also written as one JSON document under the shared folder."""
     wh = _wh(spark, folder)
-    return scope.filter_audit(wh.classified_cards, wh.classified_sets)
+    audit = scope.filter_audit(wh.classified_cards, wh.classified_sets)
+    ensure_checkpoint_dir(spark)
+    scope.audit_document(audit).coalesce(1).write.mode("overwrite").json(run_folder(spark, "audit"))
+    return audit
 
 
 # Staging ----------------------------------------------------------------------------------------

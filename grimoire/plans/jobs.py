@@ -52,23 +52,6 @@ def ingest_archives(spark: SparkSession, blobs: DataFrame, checksums: DataFrame,
 
 
 # Scope filter -----------------------------------------------------------------------------------
-def audit_document(audit: DataFrame) -> DataFrame:
-    """The filter audit as one JSON-ready row: counts per entity and outcome plus rule lists."""
-    return audit.agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("entity") == "cards", F.struct("outcome", "record_count")))
-        ).alias("cards"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("entity") == "sets", F.struct("outcome", "record_count")))
-        ).alias("sets"),
-        F.map_from_entries(
-            F.collect_list(
-                F.when(F.size("rules") > 0, F.struct(F.concat_ws(".", "entity", "outcome"), F.col("rules")))
-            )
-        ).alias("rules"),
-    )
-
-
 def scope_filter_catalog(
     spark: SparkSession, entries: DataFrame, set_records: DataFrame, out_folder: str
 ) -> DataFrame:
@@ -85,7 +68,7 @@ def scope_filter_catalog(
         sets.where(F.col("kept")).select(*schemas.columns(schemas.SET_RECORD)), _sub(out_folder, "sets")
     )
     audit = scope.filter_audit(cards, sets)
-    audit_document(audit).coalesce(1).write.mode("overwrite").json(_sub(out_folder, "audit"))
+    scope.audit_document(audit).coalesce(1).write.mode("overwrite").json(_sub(out_folder, "audit"))
     return audit.select("entity", "outcome", "record_count")
 
 
