@@ -142,8 +142,11 @@ def upsert_catalog(entries: DataFrame, folder: str, batch_id: int, n_buckets: in
         .withColumn("bucket", _bucket(n_buckets))
         .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
     )
+    # Rebalance by bucket so each bucket is written by few tasks; adaptive execution splits a
+    # bucket that a hot card key makes too large.
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "batch_id")
         .parquet(history_path)
@@ -159,7 +162,8 @@ def upsert_catalog(entries: DataFrame, folder: str, batch_id: int, n_buckets: in
         F.count_distinct("row_digest").alias("version_count"),
     ).select("bucket", "card_key", "entry.*", F.col("version_count").cast("bigint"))
     (
-        refreshed.write.mode("overwrite")
+        refreshed.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(current_path)

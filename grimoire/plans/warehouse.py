@@ -33,14 +33,14 @@ class Warehouse:
         self.rulings_weight = rulings_weight
         self.materialize = materialize
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def _cut(self, df: DataFrame, always: bool = False) -> DataFrame:
         """Materialize a layer that several later steps read, in the shared checkpoint folder.
 
         The merged catalog, the core tables and the card view each feed many relations; writing
         them once keeps later plans short and avoids recomputing the merge for every consumer.
         A lost executor then recomputes only from the last written layer.
         """
-        if not self.materialize:
+        if not (self.materialize or always):
             return df
         ensure_checkpoint_dir(df.sparkSession)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,7 +105,8 @@ class Warehouse:
 
     @cached_property
     def set_profile(self) -> DataFrame:
-        return views.v_set_design_profile(self.core["cards"], self.design, self.core["sets"])
+        # One row per set: small, and read twice by the z-scores (global stats and scored rows).
+        return self._cut(views.v_set_design_profile(self.core["cards"], self.design, self.core["sets"]), always=True)
 
 
 def build_core(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
