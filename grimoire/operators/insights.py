@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grimoire import rules
 from grimoire.functions import release_period
+from grimoire.session import ensure_checkpoint_dir
 
 
 def mechanic_period_trend(design: DataFrame, mechanics: DataFrame) -> DataFrame:
@@ -71,6 +72,8 @@ def set_hierarchy_roots(set_records: DataFrame, checkpoint: bool = True) -> Data
     length n resolve in about log2(n) rounds of one join each. Codes still unresolved once the
     jump length exceeds the number of codes lie on or lead into a cycle.
     """
+    if checkpoint:
+        ensure_checkpoint_dir(set_records.sparkSession)
     codes = set_records.select("code").distinct()
     parents = set_records.where(F.col("parentCode").isNotNull()).groupBy("code").agg(
         F.min("parentCode").alias("parent")
