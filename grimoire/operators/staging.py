@@ -53,6 +53,17 @@ COERCIONS: dict[str, dict[str, tuple[str, object]]] = {
 }
 
 
+def with_card_id(kept: DataFrame) -> DataFrame:
+    """Kept cards with their slug id computed once for every table derived from them."""
+    if "card_id" in kept.columns:
+        return kept
+    return kept.withColumn("card_id", slug(F.col("card_key")))
+
+
+def _card_id() -> Column:
+    return F.col("card_id")
+
+
 def _face0() -> Column:
     return F.get(F.col("faces"), 0)
 
@@ -60,8 +71,8 @@ def _face0() -> Column:
 def raw_cards(kept: DataFrame) -> DataFrame:
     """One row per kept card from its first face, before filling. Keeps card_key for lineage."""
     f0 = _face0()
-    return kept.select(
-        slug(F.col("card_key")).alias("id"),
+    return with_card_id(kept).select(
+        _card_id().alias("id"),
         f0.getField("colorIdentity").alias("color_identity"),
         f0.getField("edhrecRank").alias("edh_rec_rank"),
         f0.getField("hasAlternativeDeckLimit").alias("has_alt_deck_limit"),
@@ -79,7 +90,7 @@ def raw_cards(kept: DataFrame) -> DataFrame:
 
 def raw_faces(kept: DataFrame) -> DataFrame:
     """One row per face of each kept card, 0-based face_index, before filling."""
-    exploded = kept.select(slug(F.col("card_key")).alias("card_id"), F.posexplode("faces").alias("pos", "f"))
+    exploded = with_card_id(kept).select("card_id", F.posexplode("faces").alias("pos", "f"))
     f = F.col("f")
     face_mv = f.getField("faceManaValue")
     return exploded.select(
@@ -101,14 +112,12 @@ def raw_faces(kept: DataFrame) -> DataFrame:
 
 def raw_keywords(kept: DataFrame) -> DataFrame:
     """Distinct (card_id, keyword) from each kept card's first face only."""
-    return kept.select(
-        slug(F.col("card_key")).alias("card_id"), F.explode(_face0().getField("keywords")).alias("keyword")
-    ).distinct()
+    return with_card_id(kept).select("card_id", F.explode(_face0().getField("keywords")).alias("keyword")).distinct()
 
 
 def raw_types(kept: DataFrame) -> DataFrame:
     """Distinct (card_id, face_index, type_kind, type): each face's types, supertypes, subtypes."""
-    exploded = kept.select(slug(F.col("card_key")).alias("card_id"), F.posexplode("faces").alias("pos", "f"))
+    exploded = with_card_id(kept).select("card_id", F.posexplode("faces").alias("pos", "f"))
     kinds = F.array(
         F.struct(F.lit("type").alias("kind"), F.col("f.types").alias("values")),
         F.struct(F.lit("supertype").alias("kind"), F.col("f.supertypes").alias("values")),
@@ -136,6 +145,7 @@ def raw_sets(kept_sets: DataFrame) -> DataFrame:
 
 def raw_staging(kept_cards: DataFrame, kept_sets: DataFrame) -> dict[str, DataFrame]:
     """The five staging tables as flattened rows, before filling and conversion."""
+    kept_cards = with_card_id(kept_cards)
     return {
         "cards": raw_cards(kept_cards),
         "faces": raw_faces(kept_cards),
