@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from grimoire import rules, schemas
 from grimoire.operators import catalog, quality, reports, scope, staging
 from grimoire.operators.joins import attach_single_row
-from grimoire.plans.semantic_layer import ANALYTIC_VIEWS, CORE_OBJECTS
+from grimoire.plans.semantic_layer import ANALYTIC_VIEWS, CORE_OBJECTS, SQL_FUNCTIONS
 from grimoire.plans.warehouse import build_core, semantic_views
 from grimoire.sources import archives, layers
 
@@ -188,6 +188,8 @@ def publish_semantic_layer(spark: SparkSession, core_folder: str) -> DataFrame:
     for name in CORE_OBJECTS:
         path = layers.table_path(_sub(core_folder, "tables"), name).replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW core.{name} AS SELECT * FROM parquet.`{path}`")
+    for name, signature in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE FUNCTION analytics.{name}{signature}")
     for name, sql in ANALYTIC_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW analytics.{name} AS {sql}")
     rows = [("core", name, spark.table(f"core.{name}").count()) for name in CORE_OBJECTS]

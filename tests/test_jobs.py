@@ -45,6 +45,10 @@ def test_layers_round_trip_and_refresh(spark, tiny, scratch_dir):
     again = jobs.publish_semantic_layer(spark, f"{root}/core").collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert spark.table("analytics.v_card_design_features").count() == wh.design.count()
+    periods = spark.sql(
+        "SELECT analytics.release_period(1995), analytics.release_period_order(2020), analytics.release_period(NULL)"
+    ).first()
+    assert tuple(periods) == ("1993-1995", 6, "2021-Present")
 
     reports = jobs.run_design_reports(spark, f"{root}/core", f"{root}/reports")
     assert all(r["success"] for r in reports.collect())
