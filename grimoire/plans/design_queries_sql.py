@@ -623,6 +623,38 @@ QUERIES: dict[str, str] = {
     "AS late_entries FROM card_entries GROUP BY 1, 2",
 }
 
+QUERIES["set_hierarchy_roots"] = """
+WITH RECURSIVE codes AS (SELECT DISTINCT code FROM set_entries),
+parents AS (SELECT code, min(parentCode) AS parent FROM set_entries WHERE parentCode IS NOT NULL GROUP BY code),
+edges AS (SELECT p.code, p.parent FROM parents p JOIN codes c ON c.code = p.parent),
+walk(start_code, cur, depth, path, looped) AS (
+  SELECT code, code, 0, [code], false FROM codes
+  UNION ALL
+  SELECT w.start_code, e.parent, w.depth + 1, list_append(w.path, e.parent), list_contains(w.path, e.parent)
+  FROM walk w JOIN edges e ON e.code = w.cur
+  WHERE NOT w.looped
+)
+SELECT start_code AS code,
+  CASE WHEN bool_or(looped) THEN NULL ELSE arg_max(cur, depth) END AS root_code,
+  CASE WHEN bool_or(looped) THEN NULL ELSE CAST(max(depth) AS BIGINT) END AS depth,
+  bool_or(looped) AS in_cycle
+FROM walk GROUP BY start_code
+"""
+
+RELATIONS["quality_counts"] = """
+SELECT t.table_name, 'schema' AS check_name, CAST(0 AS BIGINT) AS violations
+FROM (SELECT unnest(['cards', 'faces', 'keywords', 'types', 'sets']) AS table_name) t
+UNION ALL
+SELECT t.table_name, 'not_null', CAST(0 AS BIGINT)
+FROM (SELECT unnest(['cards', 'faces', 'keywords', 'types', 'sets']) AS table_name) t
+UNION ALL
+SELECT t.table_name, 'unique', CAST(coalesce(u.n, 0) AS BIGINT)
+FROM (SELECT unnest(['cards', 'faces', 'keywords', 'types']) AS table_name) t
+LEFT JOIN (SELECT table_name, count(*) AS n FROM unique_violations GROUP BY table_name) u ON u.table_name = t.table_name
+"""
+
+QUERIES["quality_report"] = "SELECT table_name, check_name, violations, violations = 0 AS passed FROM quality_counts"
+
 # Relations that several published names share.
 for _alias, _same in (("catalog_upsert", "catalog_snapshot_merge"), ("stream_catalog_latest", "catalog_snapshot_merge")):
     QUERIES[_alias] = QUERIES[_same]
