@@ -92,9 +92,8 @@ def card_exclusion_reason(faces: Column) -> Column:
 
 def classify_cards(catalog: DataFrame) -> DataFrame:
     """Current catalog rows with `exclusion_reason` and `kept`, all other columns kept."""
-    return catalog.withColumn("exclusion_reason", card_exclusion_reason(F.col("faces"))).withColumn(
-        "kept", F.col("exclusion_reason").isNull()
-    )
+    reason = card_exclusion_reason(F.col("faces"))
+    return catalog.select("*", reason.alias("exclusion_reason"), reason.isNull().alias("kept"))
 
 
 def set_exclusion_reason(
@@ -115,11 +114,8 @@ def set_exclusion_reason(
 
 def classify_sets(sets: DataFrame) -> DataFrame:
     """Distinct set records with `exclusion_reason` and `kept`."""
-    return (
-        sets.distinct()
-        .withColumn("exclusion_reason", set_exclusion_reason())
-        .withColumn("kept", F.col("exclusion_reason").isNull())
-    )
+    reason = set_exclusion_reason()
+    return sets.distinct().select("*", reason.alias("exclusion_reason"), reason.isNull().alias("kept"))
 
 
 def _rule_list(values: Sequence[str]) -> Column:

@@ -180,10 +180,28 @@ def coerce_types(table: str, df: DataFrame) -> DataFrame:
     return df.select(*out, *extras)
 
 
+def finish_staging(table: str, df: DataFrame) -> DataFrame:
+    """Fill defaults and convert types in one projection (same result as coerce_types after
+    fill_defaults), with the declared columns first and lineage columns after them."""
+    fills = FILL_DEFAULTS.get(table, {})
+    conversions = COERCIONS.get(table, {})
+    declared = schemas.STAGING[table]
+    out = []
+    for field in declared.fields:
+        col = F.col(field.name)
+        if field.name in fills:
+            col = F.coalesce(col, F.lit(fills[field.name]))
+        if field.name in conversions:
+            col = conversions[field.name][1](col)
+        out.append(col.cast(field.dataType).alias(field.name))
+    extras = [F.col(c) for c in df.columns if c not in declared.fieldNames()]
+    return df.select(*out, *extras)
+
+
 def build_staging(kept_cards: DataFrame, kept_sets: DataFrame) -> dict[str, DataFrame]:
     """Filled and typed staging tables: flatten, fill, convert."""
     raw = raw_staging(kept_cards, kept_sets)
-    return {name: coerce_types(name, fill_defaults(name, df)) for name, df in raw.items()}
+    return {name: finish_staging(name, df) for name, df in raw.items()}
 
 
 def contract_view(table: str, df: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def build_staging_layer(spark: SparkSession, scope_folder: str, out_folder: str,
     duplicate_key_rows.
     """
     raw = staging.raw_staging(read_kept_cards(spark, scope_folder), read_kept_sets(spark, scope_folder))
-    tables = {name: staging.coerce_types(name, staging.fill_defaults(name, df)) for name, df in raw.items()}
+    tables = {name: staging.finish_staging(name, df) for name, df in raw.items()}
     written = layers.write_parquet_layer(spark, tables, _sub(out_folder, "tables"))
     stored = layers.read_parquet_layer(spark, _sub(out_folder, "tables"), schemas.STAGING)
     report = quality.quality_report(spark, raw, stored)

@@ -80,9 +80,7 @@ class Warehouse:
 
     @cached_property
     def staging(self) -> dict[str, DataFrame]:
-        return {
-            name: staging.coerce_types(name, staging.fill_defaults(name, df)) for name, df in self.raw_staging.items()
-        }
+        return {name: staging.finish_staging(name, df) for name, df in self.raw_staging.items()}
 
     # Core --------------------------------------------------------------------------------
     @cached_property
