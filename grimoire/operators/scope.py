@@ -92,8 +92,8 @@ def card_exclusion_reason(faces: Column) -> Column:
 
 def classify_cards(catalog: DataFrame) -> DataFrame:
     """Current catalog rows with `exclusion_reason` and `kept`, all other columns kept."""
-    reason = card_exclusion_reason(F.col("faces"))
-    return catalog.select("*", reason.alias("exclusion_reason"), reason.isNull().alias("kept"))
+    classified = catalog.select("*", card_exclusion_reason(F.col("faces")).alias("exclusion_reason"))
+    return classified.withColumn("kept", F.col("exclusion_reason").isNull())
 
 
 def set_exclusion_reason(
