@@ -55,3 +55,29 @@ def test_release_periods(spark):
     got = df.select(release_period(F.col("v")), release_period_order(F.col("v"))).collect()
     assert [r[0] for r in got] == ["1993-1995", "1993-1995", "1996-2000", "2016-2020", "2021-Present", "2021-Present"]
     assert [r[1] for r in got] == [1, 1, 2, 6, 7, 7]
+
+
+def test_token_count_matches_python_split_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    spaces = [" ", "\t", "\n", "\r", "\x0b", "\x0c", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0",
+              " ", " ", " ", " ", " ", " ", " ", " ", "　"]
+    letters = list("abcXYZ019+/'é—") + ["​", "᠎", "﻿"]
+    texts = ["".join(rng.choice(spaces + letters) for _ in range(rng.randint(0, 40))) for _ in range(400)]
+    got = [r[0] for r in one_col(spark, texts, "string").select(token_count(F.col("v"))).collect()]
+    assert got == [len(t.split()) for t in texts]
+
+
+def test_slug_shape_on_random_keys(spark):
+    import random
+    import re
+
+    rng = random.Random(11)
+    alphabet = list("ab AB-'/,.09") + ["É", "ñ", "Ø", "æ", "ß", "Ł", "ı", "字", " "]
+    keys = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 25))) for _ in range(300)]
+    df = one_col(spark, keys, "string").select(slug(F.col("v")).alias("s"))
+    once = [r[0] for r in df.collect()]
+    twice = [r[0] for r in df.select(slug(F.col("s"))).collect()]
+    assert once == twice
+    assert all(re.fullmatch(r"([a-z0-9]+(-[a-z0-9]+)*)?", s) for s in once)
