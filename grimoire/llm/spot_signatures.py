@@ -28,9 +28,10 @@ COMMON_WORDS = (
 def signatures(text: Column, chain_words: int = 2) -> Column:
     """Sorted distinct hashes of the chains of content words that follow common words."""
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    spots = F.regexp_replace(plain, "(?<= )(?:(?:" + "|".join(dict.fromkeys(COMMON_WORDS)) + ") )+", "*")
-    spots = F.regexp_replace(spots, r"^ \*?", "*")
-    chain = r"\*(?=([^ *]+(?: \*?[^ *]+){0,%d}))" % (chain_words - 1)
+    # One common word at a time: Java matches a repeated group by recursion, which long runs exhaust.
+    spots = F.regexp_replace(plain, "(?<= )(?:" + "|".join(dict.fromkeys(COMMON_WORDS)) + ") ", "*")
+    spots = F.regexp_replace(spots, r"^ \**", "*")
+    chain = r"\*(?=([^ *]+(?: \**[^ *]+){0,%d}))" % (chain_words - 1)
     chains = F.regexp_extract_all(spots, F.lit(chain), F.lit(1))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda x: F.xxhash64(F.translate(x, "*", "")))))
 

@@ -16,6 +16,11 @@ def test_chains_follow_common_words(spark):
     assert df.select(signatures(F.col("text"))).first()[0] == sorted(expected)
 
 
+def test_long_runs_of_common_words(spark):
+    df = spark.createDataFrame([("the " * 100_000 + "red fox",), ("word " * 100_000,)], "text string")
+    assert [len(r[0]) for r in df.select(signatures(F.col("text"))).collect()] == [1, 1]
+
+
 def test_next_document_follows(corpus, texts):
     rows = [*texts, (None, "first of all")]
     ids = [None, *sorted(d for d, _ in texts)]
