@@ -6,8 +6,8 @@ scores tie neighboring words together, and forward-backward gives each word's pr
 in each language. A document's language is the one with the highest mean over its words, so text
 that switches languages is labeled word by word and judged as a whole.
 
-The model learns from at most `sample` labeled documents of at most 20,000 characters, drawn evenly
-over the languages. Chains of several documents in different languages teach it where languages
+The model learns from about `sample` labeled documents, never over twice as many, of at most 20,000
+characters, drawn evenly over the languages. Chains of several documents in different languages teach it where languages
 switch. Text that is null or has no letter is `und` with score 0; so is every text if nothing is
 labeled. Repeated rows get equal predictions.
 """
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grimoire.llm.tables import documents
+from grimoire.llm.tables import documents, drawn
 
 UNKNOWN = "und"
 _BITS = 18
@@ -173,10 +173,10 @@ def fit_language_model(docs: DataFrame, sample: int = 1200) -> LanguageModel | N
     sizes = {x["lang"]: x["count"] for x in labeled.groupBy("lang").count().collect()}  # a row per language
     if not sizes:
         return None
-    size = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
-    order = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(5)), 11).cast("double") * size
-    rows = labeled.select("text", "lang", order.alias("order"), "doc_id").orderBy("order", "doc_id", "text").limit(sample)
-    rows = sorted(rows.collect(), key=lambda x: hash((x["doc_id"] * 0x9E3779B1) & 0xFFFFFFFF))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample / len(sizes) / n)])
+    some = labeled.where(drawn("doc_id", seed=5) <= F.element_at(share, F.col("lang")))
+    rows = some.select("text", "lang", "doc_id").limit(2 * sample).collect()
+    rows.sort(key=lambda x: (x["doc_id"] * 0x9E3779B1 % (1 << 32), x["text"]))
     return train([x["text"] for x in rows], [x["lang"] for x in rows])
 
 
@@ -216,7 +216,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return found.select("doc_id", "held_out", "p.lang_pred", "p.score")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.3) -> DataFrame:
     """docs whose words are mostly in one of the model's languages."""
     found = docs.select(F.struct("*").alias("document"), predicted_language(docs, model).alias("p"))
     return found.where((F.col("p.lang_pred") != UNKNOWN) & (F.col("p.score") >= least_score)).select("document.*")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grimoire.llm.tables import documents, saved, word_count
+from grimoire.llm.tables import documents, drawn, saved, word_count
 
 #: Weights of the sources in ascending order of name (null last), repeating.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -66,8 +66,7 @@ def mix_sources(
     quality is a positive expression over docs' columns; by default letter_share of the text.
     """
     quality = letter_share(F.col("text")) if quality is None else quality
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 1) / float(2**53)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(draw) / quality).alias("key"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(drawn("doc_id", seed=seed)) / quality).alias("key"))
     sized = sized.withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * key_ranges))
     sized = saved(sized, "mix-sizes")
 

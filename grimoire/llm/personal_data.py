@@ -7,8 +7,8 @@ seven groups, features of a whole segment (check digit, length, separators, what
 it as a card, IP address or phone number, and dynamic programming picks boundaries and kinds
 together. The spans of the strict patterns always stay; the model adds segments that touch none.
 
-Its weights are learned from the strict patterns' own finds in at most `sample` documents with
-digits. Without such finds nothing is added. A null text is empty. Repeated rows give equal spans.
+Its weights are learned from the strict patterns' own finds in a sample of documents
+with long numbers. Without such finds nothing is added. A null text is empty. Repeated rows give equal spans.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grimoire.llm.tables import documents
+from grimoire.llm.tables import documents, drawn
 
 KINDS = ("email", "ip", "card", "phone")
 MOST_GROUPS = 7
@@ -164,10 +164,11 @@ def added_spans(text: str, strict: list[Span], weights: np.ndarray) -> list[Span
 
 
 def fit_span_model(docs: DataFrame, sample: int = 500) -> np.ndarray | None:
-    """Weights learned from at most `sample` documents of at most 20,000 characters with long numbers."""
+    """Weights learned from about `sample` documents with long numbers, never over twice as many, of at most 20,000 characters."""
     some = docs.where(F.length("text") <= 20_000).where(F.col("text").rlike(r"[0-9][0-9 .()-]{6}"))
-    some = some.select("text", F.xxhash64("text").alias("order")).orderBy("order").limit(sample)
-    return train([x["text"] for x in some.collect()])
+    share = sample / max(1, some.count())
+    some = some.where(drawn("text", seed=3) <= share).select("text").limit(2 * sample)
+    return train(sorted(x["text"] for x in some.collect()))
 
 
 def _written(spans: list[Span]) -> str:

@@ -26,6 +26,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def drawn(*columns: str, seed: int) -> Column:
+    """A number above 0 and up to 1 for each row, evenly spread and the same in every run."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 11) + 1) / float(2**53)
+
+
 def word_count(text: Column) -> Column:
     """Number of words, runs of anything but blanks; 0 for null."""
     marks = F.regexp_replace(text, r"[^ \t-\r]+", "w")
