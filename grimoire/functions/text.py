@@ -5,70 +5,60 @@ All helpers return Spark Column expressions, so they run inside the JVM's genera
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin letters that carry no Unicode decomposition, spelled out as their usual ASCII form.
+# Latin letters whose ASCII form follows neither from Unicode decomposition nor from their name.
 _LATIN_SPECIAL = {
     "Æ": "AE",
     "æ": "ae",
     "Œ": "OE",
     "œ": "oe",
-    "Ø": "O",
-    "ø": "o",
     "ß": "ss",
     "ẞ": "SS",
-    "Đ": "D",
-    "đ": "d",
     "Ð": "D",
     "ð": "d",
-    "Ł": "L",
-    "ł": "l",
     "Þ": "TH",
     "þ": "th",
-    "Ħ": "H",
-    "ħ": "h",
-    "Ŧ": "T",
-    "ŧ": "t",
     "ı": "i",
+    "ȷ": "j",
     "ĸ": "k",
     "Ŋ": "N",
     "ŋ": "n",
     "ſ": "s",
-    "Ĳ": "IJ",
-    "ĳ": "ij",
 }
 
-# Code point ranges of the Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
+# Latin-1 Supplement to IPA Extensions, Latin Extended Additional, Latin Extended-C, Latin ligatures.
+_LATIN_RANGES = ((0x00C0, 0x02B0), (0x1E00, 0x1F00), (0x2C60, 0x2C80), (0xFB00, 0xFB07))
+_MODIFIED_LETTER = re.compile(r"LATIN (SMALL|CAPITAL) LETTER ([A-Z]{1,2}) WITH ")
+
+
+def _ascii_form(ch: str) -> str:
+    """ASCII letters of one character, '' if it has none."""
+    if ch in _LATIN_SPECIAL:
+        return _LATIN_SPECIAL[ch]
+    if ch.isascii():
+        return ch if ch.isalpha() else ""
+    parts = unicodedata.normalize("NFKD", ch)
+    if parts != ch:
+        return "".join(map(_ascii_form, parts))
+    if named := _MODIFIED_LETTER.match(unicodedata.name(ch, "")):
+        return named[2] if named[1] == "CAPITAL" else named[2].lower()
+    return ""
 
 
 @lru_cache(maxsize=1)
 def latin_fold_table() -> dict[str, str]:
-    """Map each accented or ligature Latin letter to plain ASCII letters.
+    """Map each accented, modified or ligature Latin letter to plain ASCII letters.
 
-    Built from the Unicode decomposition of every letter in the Latin blocks, plus the few
-    letters above that do not decompose. Letters whose decomposition holds no ASCII letter are
-    left out and later become separators.
+    Letters without an ASCII form are left out and later become separators.
     """
-    table: dict[str, str] = {}
-    for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            if not ch.isalpha():
-                continue
-            if ch in _LATIN_SPECIAL:
-                table[ch] = _LATIN_SPECIAL[ch]
-                continue
-            base = "".join(c for c in unicodedata.normalize("NFKD", ch) if c.isascii() and c.isalpha())
-            if base:
-                table[ch] = base
-    for ch, rep in _LATIN_SPECIAL.items():
-        table.setdefault(ch, rep)
-    return table
+    letters = (chr(cp) for low, high in _LATIN_RANGES for cp in range(low, high))
+    return {ch: form for ch in letters if ch.isalpha() and (form := _ascii_form(ch))}
 
 
 def fold_latin(col: Column) -> Column:
@@ -76,7 +66,7 @@ def fold_latin(col: Column) -> Column:
     table = latin_fold_table()
     single = {k: v for k, v in table.items() if len(v) == 1}
     multi = {k: v for k, v in table.items() if len(v) > 1}
-    out = col
+    out = F.regexp_replace(col, r"\p{M}+", "")  # accents written as characters of their own
     for src, rep in sorted(multi.items()):
         out = F.replace(out, F.lit(src), F.lit(rep))
     keys = "".join(sorted(single))

@@ -7,9 +7,11 @@ greatest landing time, then the greatest archive name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from grimoire import schemas
 from grimoire.functions import slug
 
 ENTRY_COLUMNS = ("card_key", "archive_name", "data_date", "data_version", "landed_at", "faces")
@@ -25,25 +27,19 @@ def canonical_faces(faces: Column) -> Column:
     )
 
 
-def content_digest(*cols: Column) -> Column:
-    """A 96-bit fingerprint of the given values (xxhash64 and murmur3 side by side)."""
-    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
+def content_digest(**values: Column) -> Column:
+    """SHA-256 of the named values written as JSON with nulls kept.
 
+    Unlike Spark's hash functions it tells a null from an empty list and one field from the next.
+    """
+    fields = F.struct(*[value.alias(name) for name, value in values.items()])
+    return F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)
 
-def with_digests(entries: DataFrame) -> DataFrame:
-    """Add `row_digest` (whole landed row) and `faces_digest` (faces only)."""
-    faces = canonical_faces(F.col("faces"))
-    return entries.withColumn(
-        "row_digest",
-        content_digest(
-            F.col("card_key"),
-            F.col("archive_name"),
-            F.col("data_date"),
-            F.col("data_version"),
-            F.col("landed_at"),
-            faces,
-        ),
-    ).withColumn("faces_digest", content_digest(faces))
+
+def row_digest() -> Column:
+    """Digest of a whole landed row."""
+    plain = {c: F.col(c) for c in ("card_key", "archive_name", "data_date", "data_version")}
+    return content_digest(**plain, landed_at=F.unix_micros("landed_at"), faces=canonical_faces(F.col("faces")))
 
 
 def currency_order() -> Column:
@@ -51,33 +47,30 @@ def currency_order() -> Column:
     return F.struct(F.col("data_date"), F.col("landed_at"), F.col("archive_name"))
 
 
-def current_catalog(entries: DataFrame) -> DataFrame:
-    """One row per card_key with its current entry and the number of distinct landed rows.
+def latest(entries: DataFrame, *values: Column) -> DataFrame:
+    """card_key with the given values of its current entry.
 
-    Both parts are partial aggregates, so a card key that holds a large share of all rows is
-    combined map-side before the shuffle rather than landing whole in one task.
+    Values are computed per landed row and only they are shuffled; combining them before the shuffle
+    keeps a card key with a large share of all rows from landing whole in one task.
     """
-    digested = with_digests(entries.select(*ENTRY_COLUMNS))
-    counts = (
-        digested.select("card_key", "row_digest")
-        .dropDuplicates(["card_key", "row_digest"])
-        .groupBy("card_key")
-        .agg(F.count(F.lit(1)).alias("version_count"))
-    )
-    entry = F.struct(*[F.col(c) for c in ENTRY_COLUMNS if c != "card_key"])
-    current = (
-        digested.groupBy("card_key")
-        .agg(F.max_by(entry, currency_order()).alias("entry"))
-        .select("card_key", "entry.*")
-    )
-    return current.join(counts, "card_key")
+    current = entries.groupBy("card_key").agg(F.max_by(F.struct(*values), currency_order()).alias("current"))
+    return current.select("card_key", "current.*")
+
+
+def current_catalog(entries: DataFrame) -> DataFrame:
+    """One row per card_key with its current entry."""
+    return latest(entries, *[F.col(c) for c in ENTRY_COLUMNS if c != "card_key"])
+
+
+def _version_counts(versions: DataFrame) -> DataFrame:
+    """Number of distinct row_digest values per card_key."""
+    return versions.distinct().groupBy("card_key").agg(F.count(F.lit(1)).alias("version_count"))
 
 
 def catalog_snapshot(entries: DataFrame) -> DataFrame:
     """The merged catalog as a report: card_key, archive_name, data_date, landed_at, version_count."""
-    return current_catalog(entries).select(
-        "card_key", "archive_name", "data_date", "landed_at", F.col("version_count").cast("bigint")
-    )
+    current = latest(entries, F.col("archive_name"), F.col("data_date"), F.col("landed_at"))
+    return current.join(_version_counts(entries.select("card_key", row_digest().alias("row_digest"))), "card_key")
 
 
 def version_conflicts(entries: DataFrame) -> DataFrame:
@@ -86,7 +79,7 @@ def version_conflicts(entries: DataFrame) -> DataFrame:
     version_count counts distinct face lists; archives lists every archive that delivered the
     key; latest_archive is the archive of the current entry.
     """
-    digested = with_digests(entries.select(*ENTRY_COLUMNS))
+    digested = entries.withColumn("faces_digest", content_digest(faces=canonical_faces(F.col("faces"))))
     per_key = digested.groupBy("card_key").agg(
         F.count_distinct("faces_digest").alias("version_count"),
         F.array_sort(F.collect_set("archive_name")).alias("archives"),
@@ -115,61 +108,56 @@ def slug_collisions(entries: DataFrame) -> DataFrame:
 
 # Incremental catalog ------------------------------------------------------------------------------
 #
-# The catalog folder holds two tables, both partitioned by a hash bucket of card_key:
-#   history/  every distinct landed row seen so far (partitioned by bucket and batch id);
-#   current/  one current entry per card_key with its version count (partitioned by bucket).
-# An upsert writes the batch's distinct rows into its own (bucket, batch) partitions, then
-# recomputes only the touched buckets of `current` from history. Writing a batch again
-# replaces the same partitions, and recomputing deduplicates by row digest, so replays and
-# re-deliveries of already-seen rows leave the catalog unchanged.
-
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64("card_key"), F.lit(n_buckets)).cast("int")
-
-
-def upsert_catalog(entries: DataFrame, folder: str, batch_id: int, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of landed entries into the catalog at `folder`."""
-    spark = entries.sparkSession
-    history_path = f"{folder.rstrip('/')}/history"
-    current_path = f"{folder.rstrip('/')}/current"
-    rows = (
-        with_digests(entries.select(*ENTRY_COLUMNS))
-        .drop("faces_digest")
-        .dropDuplicates(["card_key", "row_digest"])
-        .withColumn("bucket", _bucket(n_buckets))
-        .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    )
-    # Rebalance by bucket so each bucket is written by few tasks; adaptive execution splits a
-    # bucket that a hot card key makes too large.
-    (
-        rows.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(history_path)
-    )
-    # One value per touched bucket: at most n_buckets small integers reach the driver.
-    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    history = spark.read.parquet(history_path).where(F.col("bucket").isin(touched))
-    entry = F.struct(*[F.col(c) for c in ENTRY_COLUMNS if c != "card_key"])
-    refreshed = history.groupBy("bucket", "card_key").agg(
-        F.max_by(entry, currency_order()).alias("entry"),
-        F.count_distinct("row_digest").alias("version_count"),
-    ).select("bucket", "card_key", "entry.*", F.col("version_count").cast("bigint"))
-    (
-        refreshed.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(current_path)
-    )
+# The catalog folder holds two tables, partitioned by the source of a batch and its number:
+#   entries/   the current entry per card_key among the batch's rows;
+#   versions/  the digest of every distinct row of the batch.
+# An upsert only appends what its own batch adds, so its cost doesn't grow with the catalog. Writing
+# a batch again replaces its partitions, and reading merges all batches and counts equal digests
+# once, so replays and rows that land again change nothing.
+
+_PLACE = "source string, batch_id long"
+_ENTRIES = StructType([f for f in schemas.CARD_ENTRIES.fields if f.name in ENTRY_COLUMNS])
 
 
-def read_catalog(spark, folder: str) -> DataFrame:
-    """The current catalog table: one row per card_key with its current entry."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/current").drop("bucket")
+def upsert_catalog(entries: DataFrame, folder: str, batch_id: int, source: str = "batch") -> None:
+    """Add a batch of landed entries to the catalog at `folder`.
+
+    Batches are told apart by source and batch_id; give every stream its own source.
+    """
+    added = {
+        "entries": current_catalog(entries).select(*ENTRY_COLUMNS),
+        "versions": entries.select("card_key", row_digest().alias("row_digest")).distinct(),
+    }
+    for name, rows in added.items():
+        (
+            rows.withColumns({"source": F.lit(source), "batch_id": F.lit(int(batch_id)).cast("bigint")})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source", "batch_id")
+            .parquet(f"{folder.rstrip('/')}/{name}")
+        )
+
+
+def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    root = folder.rstrip("/")
+    entries = spark.read.schema(StructType([*_ENTRIES.fields, *_parse(_PLACE)])).parquet(f"{root}/entries")
+    versions = spark.read.schema(f"card_key string, row_digest string, {_PLACE}").parquet(f"{root}/versions")
+    return entries.select(*ENTRY_COLUMNS), versions.select("card_key", "row_digest")
+
+
+def _parse(ddl: str) -> list[StructField]:
+    return list(StructType.fromDDL(ddl).fields)
+
+
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog at `folder`: one row per card_key with its current entry and version_count."""
+    entries, versions = _stored(spark, folder)
+    return current_catalog(entries).join(_version_counts(versions), "card_key")
+
+
+def compact_catalog(spark: SparkSession, folder: str, into: str) -> None:
+    """Write the catalog at `folder` as a single batch of a new catalog at `into`."""
+    entries, versions = _stored(spark, folder)
+    for name, rows in {"entries": current_catalog(entries).select(*ENTRY_COLUMNS), "versions": versions.distinct()}.items():
+        placed = rows.withColumns({"source": F.lit("compacted"), "batch_id": F.lit(0).cast("bigint")})
+        placed.write.partitionBy("source", "batch_id").parquet(f"{into.rstrip('/')}/{name}")

@@ -133,18 +133,18 @@ def dated_sets(sets: DataFrame) -> DataFrame:
     return sets.where(F.col("release_date").isNotNull()).groupBy("id").agg(F.min("release_date").alias("set_date"))
 
 
-def first_printings(cards: DataFrame, sets: DataFrame, row_key: str = "card_key") -> DataFrame:
-    """Per card row: the earliest dated in-scope printing; earlier array position wins a tie.
+def first_printings(cards: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per distinct list of printings: the earliest dated in-scope printing; earlier array position wins a tie.
 
     Printings are exploded with their position and looked up in the dated set dimension; the
     winner per row is the minimum of (date, position, code).
     """
-    printed = cards.select(row_key, F.posexplode("printings").alias("pos", "set_code"))
+    printed = cards.select("printings").distinct().select("printings", F.posexplode("printings").alias("pos", "set_code"))
     matched = lookup_join(printed, dated_sets(sets), F.col("set_code") == F.col("id"))
-    return matched.groupBy(row_key).agg(
+    return matched.groupBy("printings").agg(
         F.min(F.struct(F.col("set_date"), F.col("pos"), F.col("set_code"))).alias("best")
     ).select(
-        row_key,
+        "printings",
         F.col("best.set_code").alias("first_printing_set"),
         F.col("best.set_date").alias("first_printing_date"),
     )
@@ -157,10 +157,7 @@ def core_cards(
     keywords: DataFrame,
     sets: DataFrame,
 ) -> DataFrame:
-    """Staging cards plus every card-level feature; never drops or multiplies card rows.
-
-    `stg_cards` must carry `card_key` (one per row) to tie each row to its own first printing.
-    """
+    """Staging cards plus every card-level feature; never drops or multiplies card rows."""
     faces_by_id = face_rollup(card_faces)
     types_by_id = type_rollup(types)
     keywords_by_id = keyword_rollup(keywords)
@@ -172,7 +169,7 @@ def core_cards(
         .drop("card_id")
         .join(keywords_by_id, stg_cards["id"] == keywords_by_id["card_id"], "left")
         .drop("card_id")
-        .join(printed, "card_key", "left")
+        .join(printed, "printings", "left")
     )
     out = joined.select(
         "*",
@@ -182,7 +179,7 @@ def core_cards(
         "is_legendary", F.coalesce(F.col("is_legendary"), F.lit(False))
     )
     declared = schemas.columns(schemas.CORE["cards"])
-    return out.select(*declared, "card_key")
+    return out.select(*declared)
 
 
 def card_face_count(stg_cards: DataFrame, card_faces: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grimoire import rules
+from grimoire.operators.catalog import latest
 
 
 def _any(array: Column, pred) -> Column:
@@ -20,12 +21,12 @@ def _any(array: Column, pred) -> Column:
 
 def is_funny(faces: Column) -> Column:
     """Any face is marked as a joke card."""
-    return _any(faces, lambda f: f.getField("isFunny"))
+    return _any(faces.getField("isFunny"), lambda x: x)
 
 
 def has_excluded_layout(faces: Column, layouts: Sequence[str] = rules.DENIED_LAYOUTS) -> Column:
     """Any face's lower-cased layout is on the deny list."""
-    return _any(faces, lambda f: F.lower(f.getField("layout")).isin(list(layouts)))
+    return _any(faces.getField("layout"), lambda x: F.lower(x).isin(list(layouts)))
 
 
 def has_excluded_type(
@@ -36,11 +37,10 @@ def has_excluded_type(
 ) -> Column:
     """Any face carries a supertype, type or subtype on that kind's own deny list."""
 
-    def denied(field: str, values: Sequence[str]):
-        return lambda f: _any(f.getField(field), lambda x: F.lower(x).isin(list(values)))
+    def denied(field: str, values: Sequence[str]) -> Column:
+        return _any(faces.getField(field), lambda names: _any(names, lambda x: F.lower(x).isin(list(values))))
 
-    checks = (denied("supertypes", supertypes), denied("types", types), denied("subtypes", subtypes))
-    return _any(faces, lambda f: checks[0](f) | checks[1](f) | checks[2](f))
+    return denied("supertypes", supertypes) | denied("types", types) | denied("subtypes", subtypes)
 
 
 def is_paper_legal(
@@ -50,9 +50,9 @@ def is_paper_legal(
 ) -> Column:
     """Some face is Legal or Restricted in a paper format (format any case, status exact)."""
     return _any(
-        faces,
-        lambda f: _any(
-            F.map_entries(f.getField("legalities")),
+        faces.getField("legalities"),
+        lambda formats_of_face: _any(
+            F.map_entries(formats_of_face),
             lambda e: F.lower(e.getField("key")).isin(list(formats)) & e.getField("value").isin(list(statuses)),
         ),
     )
@@ -61,21 +61,8 @@ def is_paper_legal(
 def is_unset_only(faces: Column, unsets: Sequence[str] = rules.UNSET_CODES) -> Column:
     """Some face was printed in exactly one set, and that set is a joke set."""
     return _any(
-        faces,
-        lambda f: (F.size(f.getField("printings")) == 1) & F.get(f.getField("printings"), 0).isin(list(unsets)),
-    )
-
-
-def card_flags(catalog: DataFrame) -> DataFrame:
-    """The five scope flags of each current card."""
-    faces = F.col("faces")
-    return catalog.select(
-        "card_key",
-        is_funny(faces).alias("is_funny"),
-        has_excluded_layout(faces).alias("has_excluded_layout"),
-        has_excluded_type(faces).alias("has_excluded_type"),
-        is_paper_legal(faces).alias("is_paper_legal"),
-        is_unset_only(faces).alias("is_unset_only"),
+        faces.getField("printings"),
+        lambda codes: (F.size(codes) == 1) & F.get(codes, 0).isin(list(unsets)),
     )
 
 
@@ -96,6 +83,12 @@ def classify_cards(catalog: DataFrame) -> DataFrame:
     return classified.withColumn("kept", F.col("exclusion_reason").isNull())
 
 
+def card_reasons(entries: DataFrame) -> DataFrame:
+    """card_key, exclusion_reason and kept of every current card; only reasons are merged."""
+    reasons = latest(entries, card_exclusion_reason(F.col("faces")).alias("exclusion_reason"))
+    return reasons.withColumn("kept", F.col("exclusion_reason").isNull())
+
+
 def set_exclusion_reason(
     manual: Sequence[str] = rules.MANUALLY_EXCLUDED_SETS,
     denied_types: Sequence[str] = rules.DENIED_SET_TYPES,
@@ -164,7 +157,15 @@ def filter_audit(classified_cards: DataFrame, classified_sets: DataFrame, with_r
 
 
 def audit_document(audit: DataFrame) -> DataFrame:
-    """The filter audit as one JSON-ready row: counts per entity and outcome plus rule lists."""
+    """The filter audit as one JSON-ready row: counts per entity and outcome, and the five lists of
+    layouts, supertypes, types, subtypes and set codes behind them."""
+    lists = {
+        "layouts": rules.DENIED_LAYOUTS,
+        "supertypes": rules.DENIED_SUPERTYPES,
+        "types": rules.DENIED_TYPES,
+        "subtypes": rules.DENIED_SUBTYPES,
+        "unsets": rules.UNSET_CODES,
+    }
     return audit.agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col("entity") == "cards", F.struct("outcome", "record_count")))
@@ -172,9 +173,5 @@ def audit_document(audit: DataFrame) -> DataFrame:
         F.map_from_entries(
             F.collect_list(F.when(F.col("entity") == "sets", F.struct("outcome", "record_count")))
         ).alias("sets"),
-        F.map_from_entries(
-            F.collect_list(
-                F.when(F.size("rules") > 0, F.struct(F.concat_ws(".", "entity", "outcome"), F.col("rules")))
-            )
-        ).alias("rules"),
+        F.struct(*[_rule_list(values).alias(name) for name, values in lists.items()]).alias("rules"),
     )

@@ -69,7 +69,7 @@ def _face0() -> Column:
 
 
 def raw_cards(kept: DataFrame) -> DataFrame:
-    """One row per kept card from its first face, before filling. Keeps card_key for lineage."""
+    """One row per kept card from its first face, before filling."""
     f0 = _face0()
     return with_card_id(kept).select(
         _card_id().alias("id"),
@@ -84,7 +84,6 @@ def raw_cards(kept: DataFrame) -> DataFrame:
         f0.getField("name").alias("name"),
         f0.getField("printings").alias("printings"),
         f0.getField("rulings").alias("rulings"),
-        F.col("card_key"),
     )
 
 

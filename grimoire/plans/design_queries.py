@@ -7,11 +7,14 @@ published columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grimoire import schemas
 from grimoire.operators import catalog, core, quality, reports, scope, staging, views
+from grimoire.plans import jobs
 from grimoire.plans.warehouse import Warehouse
 from grimoire.session import ensure_checkpoint_dir, run_folder
 from grimoire.sources import tables
@@ -45,32 +48,32 @@ def slug_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Scope ------------------------------------------------------------------------------------------
-def _flag(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return scope.card_flags(_wh(spark, folder).current).select("card_key", name)
+def _flag(spark: SparkSession, folder: str, name: str, holds: Callable[[Column], Column]) -> DataFrame:
+    return catalog.latest(tables.card_entries(spark, folder), holds(F.col("faces")).alias(name))
 
 
 def flag_funny(spark: SparkSession, folder: str) -> DataFrame:
-    return _flag(spark, folder, "is_funny")
+    return _flag(spark, folder, "is_funny", scope.is_funny)
 
 
 def flag_excluded_layout(spark: SparkSession, folder: str) -> DataFrame:
-    return _flag(spark, folder, "has_excluded_layout")
+    return _flag(spark, folder, "has_excluded_layout", scope.has_excluded_layout)
 
 
 def flag_excluded_type(spark: SparkSession, folder: str) -> DataFrame:
-    return _flag(spark, folder, "has_excluded_type")
+    return _flag(spark, folder, "has_excluded_type", scope.has_excluded_type)
 
 
 def flag_paper_legal(spark: SparkSession, folder: str) -> DataFrame:
-    return _flag(spark, folder, "is_paper_legal")
+    return _flag(spark, folder, "is_paper_legal", scope.is_paper_legal)
 
 
 def flag_unset_only(spark: SparkSession, folder: str) -> DataFrame:
-    return _flag(spark, folder, "is_unset_only")
+    return _flag(spark, folder, "is_unset_only", scope.is_unset_only)
 
 
 def filter_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).classified_cards.select("card_key", "exclusion_reason", "kept")
+    return scope.card_reasons(tables.card_entries(spark, folder))
 
 
 def filter_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +83,9 @@ def filter_sets(spark: SparkSession, folder: str) -> DataFrame:
 def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit counts and rule lists; also written as one JSON document under the shared folder."""
     wh = _wh(spark, folder)
-    audit = scope.filter_audit(wh.classified_cards, wh.classified_sets)
     ensure_checkpoint_dir(spark)
+    reasons = scope.card_reasons(tables.card_entries(spark, folder))
+    audit = scope.filter_audit(reasons, wh.classified_sets).checkpoint()  # a dozen rows, used twice
     scope.audit_document(audit).coalesce(1).write.mode("overwrite").json(run_folder(spark, "audit"))
     return audit
 
@@ -139,8 +143,12 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
-    return quality.quality_report(spark, wh.raw_staging, wh.staging)
+    """Write the staging tables and their quality report, and return the report."""
+    ensure_checkpoint_dir(spark)
+    root = run_folder(spark, "quality")
+    jobs.scope_filter_catalog(spark, tables.card_entries(spark, folder), tables.set_entries(spark, folder), f"{root}/scope")
+    jobs.build_staging_layer(spark, f"{root}/scope", f"{root}/staging")
+    return spark.read.parquet(f"{root}/staging/report/checks")
 
 
 # Core -------------------------------------------------------------------------------------------

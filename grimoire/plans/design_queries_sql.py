@@ -655,9 +655,7 @@ LEFT JOIN (SELECT table_name, count(*) AS n FROM unique_violations GROUP BY tabl
 
 QUERIES["quality_report"] = "SELECT table_name, check_name, violations, violations = 0 AS passed FROM quality_counts"
 
-# Relations that several published names share.
-for _alias, _same in (("catalog_upsert", "catalog_snapshot_merge"), ("stream_catalog_latest", "catalog_snapshot_merge")):
-    QUERIES[_alias] = QUERIES[_same]
+QUERIES["stream_catalog_latest"] = QUERIES["catalog_snapshot_merge"]
 
 _NAME = re.compile(r"\b([a-z_0-9]+)\b")
 

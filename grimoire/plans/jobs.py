@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ def build_staging_layer(spark: SparkSession, scope_folder: str, out_folder: str,
     duplicate_key_rows.
     """
     raw = staging.raw_staging(read_kept_cards(spark, scope_folder), read_kept_sets(spark, scope_folder))
-    tables = {name: staging.finish_staging(name, df) for name, df in raw.items()}
+    tables = {name: staging.contract_view(name, staging.finish_staging(name, df)) for name, df in raw.items()}
     written = layers.write_parquet_layer(spark, tables, _sub(out_folder, "tables"))
     stored = layers.read_parquet_layer(spark, _sub(out_folder, "tables"), schemas.STAGING)
     report = quality.quality_report(spark, raw, stored)
@@ -114,17 +114,26 @@ def build_staging_layer(spark: SparkSession, scope_folder: str, out_folder: str,
     _write_quality_document(spark, report, summary, quality.check_unique(stored), _sub(out_folder, "report"))
     for name, df in stored.items():
         layers.write_preview_csv(
-            staging.contract_view(name, df), list(schemas.STAGING_KEYS[name]), _sub(out_folder, f"preview/{name}"), preview_rows
+            df, list(schemas.STAGING_KEYS[name]), _sub(out_folder, f"preview/{name}"), preview_rows
         )
     return summary
 
 
 def _write_quality_document(spark, report: DataFrame, summary: DataFrame, duplicates: DataFrame, folder: str) -> None:
-    """The staging quality report: failed checks, total errors and row counts as one JSON
-    document (bounded by the number of tables and checks); repeated keys, which grow with the
-    data, go to their own JSON Lines folder next to it."""
-    errors = report.where(~F.col("passed")).agg(
-        F.collect_list(F.concat_ws(":", "table_name", "check_name", F.col("violations").cast("string"))).alias("errors"),
+    """The staging quality report: `checks` (a row per table and check), one JSON `summary` with a
+    list of errors per kind of check, their total and the row counts, and the repeated keys, which
+    grow with the data, as JSON Lines."""
+    report.write.mode("overwrite").parquet(_sub(folder, "checks"))
+    report = spark.read.parquet(_sub(folder, "checks"))
+    failed = F.concat_ws(":", "table_name", F.col("violations").cast("string"))
+
+    def errors_of(check: str) -> Column:
+        return F.sort_array(F.collect_list(F.when((F.col("check_name") == check) & ~F.col("passed"), failed)))
+
+    errors = report.agg(
+        errors_of("not_null").alias("missing_value_errors"),
+        errors_of("schema").alias("schema_errors"),
+        errors_of("unique").alias("validation_errors"),
         F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("total_errors"),
     )
     counts = summary.agg(F.map_from_entries(F.collect_list(F.struct("table_name", "row_count"))).alias("row_counts"))
@@ -134,41 +143,45 @@ def _write_quality_document(spark, report: DataFrame, summary: DataFrame, duplic
 
 # Core layer -------------------------------------------------------------------------------------
 class SchemaGateError(RuntimeError):
-    """The core tables do not match their declared schemas; nothing was written."""
+    """The core tables do not match their declared schemas; only the report was written."""
 
 
 def build_core_layer(spark: SparkSession, staging_folder: str, out_folder: str, preview_rows: int = 100) -> DataFrame:
     """Derive the five core tables from staging, gate them on their schemas and write them.
 
     Missing staging tables are all reported before failing. A schema violation fails the job
-    before any core table is written. Returns (table_name, row_count, column_count).
+    before any core table is written. Either way the warehouse report says what was wrong.
+    Returns (table_name, row_count, column_count).
     """
-    stg = layers.read_parquet_layer(spark, _sub(staging_folder, "tables"), schemas.STAGING)
+    report_folder = _sub(out_folder, "report")
+    try:
+        stg = layers.read_parquet_layer(spark, _sub(staging_folder, "tables"), schemas.STAGING)
+    except layers.MissingTablesError as missing:
+        _write_core_report(spark, {}, [f"missing staging table: {name}" for name in missing.missing], report_folder)
+        raise
     core_tables = build_core(stg)
     violations = quality.schema_violations(core_tables, {k: v for k, v in schemas.CORE.items()})
     if violations:
+        _write_core_report(spark, {}, [": ".join(str(x) for x in v if x is not None) for v in violations], report_folder)
         raise SchemaGateError(f"core schema check failed: {violations}")
-    declared = {
-        name: df.select(*schemas.columns(schemas.CORE[name]), *[c for c in df.columns if c not in schemas.CORE[name].fieldNames()])
-        for name, df in core_tables.items()
-    }
+    declared = {name: df.select(*schemas.columns(schemas.CORE[name])) for name, df in core_tables.items()}
     written = layers.write_parquet_layer(spark, declared, _sub(out_folder, "tables"))
-    for name, df in declared.items():
-        layers.write_preview_csv(
-            df.select(*schemas.columns(schemas.CORE[name])), list(CORE_PREVIEW_KEYS[name]),
-            _sub(out_folder, f"preview/{name}"), preview_rows,
-        )
-    widths = spark.createDataFrame(
-        [(name, len(schemas.CORE[name].fields)) for name in declared], "table_name string, column_count int"
+    stored = {name: spark.read.parquet(layers.table_path(_sub(out_folder, "tables"), name)) for name in declared}
+    for name, df in stored.items():
+        layers.write_preview_csv(df, list(CORE_PREVIEW_KEYS[name]), _sub(out_folder, f"preview/{name}"), preview_rows)
+    counts = {r["table_name"]: r["row_count"] for r in written.collect()}
+    _write_core_report(spark, counts, [], report_folder)
+    return spark.createDataFrame(
+        [(name, counts[name], len(df.columns)) for name, df in stored.items()],
+        "table_name string, row_count bigint, column_count int",
     )
-    summary = written.join(widths, "table_name").select("table_name", "row_count", "column_count")
-    report = summary.agg(
-        F.map_from_entries(F.collect_list(F.struct("table_name", "row_count"))).alias("row_counts"),
-        F.lit(True).alias("schema_valid"),
-        F.array().cast("array<string>").alias("errors"),
+
+
+def _write_core_report(spark: SparkSession, row_counts: dict[str, int], errors: list[str], folder: str) -> None:
+    report = spark.createDataFrame(
+        [(row_counts, not errors, errors)], "row_counts map<string,bigint>, schema_valid boolean, errors array<string>"
     )
-    report.coalesce(1).write.mode("overwrite").json(_sub(out_folder, "report"))
-    return summary
+    report.coalesce(1).write.mode("overwrite").json(folder)
 
 
 def read_core_layer(spark: SparkSession, core_folder: str) -> dict[str, DataFrame]:
@@ -213,30 +226,48 @@ DESIGN_REPORTS: tuple[tuple[str, ReportFn], ...] = (
 RUN_LOG_SCHEMA = "report_name string, success boolean, row_count bigint, result_columns array<string>, error string"
 
 
+class ReportViews(dict):
+    """The semantic views, each written to `folder` when a report first asks for it.
+
+    The other views read the written card features, so no report computes those again.
+    """
+
+    def __init__(self, core_tables: dict[str, DataFrame], folder: str):
+        super().__init__()
+        self._core_tables, self._folder = core_tables, folder
+
+    def __missing__(self, name: str) -> DataFrame:
+        cards = None if name == "v_card_design_features" else self["v_card_design_features"]
+        view = semantic_views(self._core_tables, rules.RULINGS_WEIGHT, cards)[name]
+        path = _sub(self._folder, name)
+        view.write.mode("overwrite").parquet(path)
+        self[name] = view.sparkSession.read.schema(view.schema).parquet(path)
+        return self[name]
+
+
 def run_design_reports(spark: SparkSession, core_folder: str, out_folder: str) -> DataFrame:
     """Answer the design questions from the core tables; one CSV per report plus a run log.
 
     A report that fails is logged with its error and the others still run. Returns the log.
     """
-    core_tables = read_core_layer(spark, core_folder)
-    views = semantic_views(core_tables, rules.RULINGS_WEIGHT)
-    for name in ("v_card_design_features", "v_set_design_profile"):
-        views[name] = views[name].checkpoint(eager=True)
-    log = []
+    views = ReportViews(read_core_layer(spark, core_folder), _sub(out_folder, "views"))
+    log, outputs = [], []
     for name, fn in DESIGN_REPORTS:
+        written = layers.table_path(_sub(out_folder, "results"), name)
         try:
             result = fn(views)
-            written = layers.table_path(_sub(out_folder, "results"), name)
             obs = Observation(f"rows_{name}")
             result.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").option(
                 "header", "true"
-            ).option("escape", '"').csv(written)
+            ).options(**layers.CSV_OPTIONS).csv(written)
             log.append((name, True, int(obs.get["rows"]), list(result.columns), None))
+            outputs.append((name, written))
         except Exception as exc:  # a failing report is logged and the run continues
-            log.append((name, False, None, [], f"{type(exc).__name__}: {exc}"[:2000]))
+            log.append((name, False, None, [], f"{type(exc).__name__}: {exc}"))
     log_df = spark.createDataFrame(log, RUN_LOG_SCHEMA)
-    run_doc = log_df.agg(
-        F.collect_list(F.struct(*log_df.columns)).alias("reports"),
+    files = spark.createDataFrame(outputs, "report_name string, output_file string")
+    run_doc = log_df.join(files, "report_name", "left").agg(
+        F.sort_array(F.collect_list(F.struct(*log_df.columns, "output_file"))).alias("reports"),
         F.count(F.lit(1)).alias("total_queries"),
         F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("run_at"),
     )
@@ -248,16 +279,26 @@ def run_design_reports(spark: SparkSession, core_folder: str, out_folder: str) -
 STAGES = ("ingest", "scope", "staging", "core", "publish", "reports")
 
 
-def _stage_done(spark: SparkSession, root: str, stage: str) -> bool:
+_MARKER = "stage string, after string, finished_at string"
+_LOGGED = f"reports array<struct<{RUN_LOG_SCHEMA.replace(' ', ':').replace(',:', ',')}>>"
+
+
+def _finished(spark: SparkSession, root: str, stage: str, after: str) -> str | None:
+    """When the stage finished on what is named by `after`; None if it hasn't."""
     try:
-        return spark.read.json(_sub(root, f"_stages/{stage}")).count() > 0
+        marker = spark.read.schema(_MARKER).json(_sub(root, f"_stages/{stage}")).first()
     except AnalysisException:
-        return False
+        return None
+    return marker["finished_at"] if marker and marker["after"] == after else None
 
 
-def _mark_done(spark: SparkSession, root: str, stage: str) -> None:
-    spark.createDataFrame([(stage, dt.datetime.now(dt.timezone.utc).isoformat())], "stage string, finished_at string") \
-        .coalesce(1).write.mode("overwrite").json(_sub(root, f"_stages/{stage}"))
+def _input_digest(*inputs: DataFrame) -> str:
+    """Changes when rows of the landed tables do; archives count by path, time and length."""
+    parts = []
+    for df in inputs:
+        plain = [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType) and f.name != "content"]
+        parts += df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*plain)), F.sum(F.xxhash64(*plain) % 1_000_003)).first()
+    return "-".join(map(str, parts))
 
 
 def full_warehouse_refresh(
@@ -271,25 +312,28 @@ def full_warehouse_refresh(
 ) -> DataFrame:
     """Run the six stages in order, each from the previous stage's written output.
 
-    With `resume`, stages whose completion marker exists under `root` are skipped, so a run
-    stopped after a stage continues at the next one. A fresh `root` rebuilds every layer.
+    With `resume`, a stage is skipped if it has finished on the present output of the one before, so
+    a stopped run continues where it stopped, and changed input or a stage that ran again makes
+    all later stages run. Views are published every time, since they may live in the session only.
     A core schema failure raises and stops the later stages. Returns the report run log.
     """
     paths = {s: _sub(root, s) for s in STAGES}
-
-    def run(stage: str, fn: Callable[[], object]) -> None:
-        if resume and _stage_done(spark, root, stage):
-            return
-        fn()
-        _mark_done(spark, root, stage)
-
-    run("ingest", lambda: ingest_archives(spark, blobs, checksums, paths["ingest"]))
-    run("scope", lambda: scope_filter_catalog(spark, entries, set_records, paths["scope"]))
-    run("staging", lambda: build_staging_layer(spark, paths["scope"], paths["staging"]))
-    run("core", lambda: build_core_layer(spark, paths["staging"], paths["core"]))
-    run("publish", lambda: publish_semantic_layer(spark, paths["core"]))
-    if resume and _stage_done(spark, root, "reports"):
-        return spark.read.json(_sub(paths["reports"], "run_log")).select(F.explode("reports").alias("r")).select("r.*")
-    log = run_design_reports(spark, paths["core"], paths["reports"])
-    _mark_done(spark, root, "reports")
-    return log
+    stages: dict[str, Callable[[], object]] = {
+        "ingest": lambda: ingest_archives(spark, blobs, checksums, paths["ingest"]),
+        "scope": lambda: scope_filter_catalog(spark, entries, set_records, paths["scope"]),
+        "staging": lambda: build_staging_layer(spark, paths["scope"], paths["staging"]),
+        "core": lambda: build_core_layer(spark, paths["staging"], paths["core"]),
+        "reports": lambda: run_design_reports(spark, paths["core"], paths["reports"]),
+    }
+    after = _input_digest(blobs, checksums, entries, set_records)
+    for stage, run in stages.items():
+        if stage == "reports":
+            publish_semantic_layer(spark, paths["core"])
+        finished = _finished(spark, root, stage, after) if resume else None
+        if finished is None:
+            run()
+            finished = dt.datetime.now(dt.timezone.utc).isoformat()
+            marker = spark.createDataFrame([(stage, after, finished)], _MARKER)
+            marker.coalesce(1).write.mode("overwrite").json(_sub(root, f"_stages/{stage}"))
+        after = finished
+    return spark.read.schema(_LOGGED).json(_sub(paths["reports"], "run_log")).selectExpr("inline(reports)")

@@ -117,9 +117,11 @@ def build_core(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"cards": cards, "card_faces": faces, "keywords": keywords, "types": types, "sets": sets}
 
 
-def semantic_views(core_tables: dict[str, DataFrame], rulings_weight: int = rules.RULINGS_WEIGHT) -> dict[str, DataFrame]:
-    """The four analytic views over a set of core tables."""
-    design = views.v_card_design_features(core_tables["cards"], core_tables["types"], rulings_weight)
+def semantic_views(
+    core_tables: dict[str, DataFrame], rulings_weight: int = rules.RULINGS_WEIGHT, cards: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The four analytic views over a set of core tables; `cards` may hold the card features already."""
+    design = cards if cards is not None else views.v_card_design_features(core_tables["cards"], core_tables["types"], rulings_weight)
     return {
         "v_card_design_features": design,
         "v_creature_design_features": views.v_creature_design_features(

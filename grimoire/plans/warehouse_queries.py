@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grimoire import schemas
-from grimoire.operators import catalog, insights, learning
+from grimoire.operators import catalog, insights, learning, staging
 from grimoire.plans import jobs
 from grimoire.plans.warehouse import Warehouse
 from grimoire.session import ensure_checkpoint_dir, run_folder
@@ -38,7 +38,7 @@ def _prepare(spark: SparkSession, label: str) -> str:
 # Archives ---------------------------------------------------------------------------------------
 def verify_checksums(spark: SparkSession, folder: str) -> DataFrame:
     blobs, sums = tables.archive_blobs(spark, folder), tables.archive_checksums(spark, folder)
-    return archives.verify_checksums(blobs, sums).drop("content")
+    return archives.verify_checksums(blobs, sums)
 
 
 def decompress_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +72,7 @@ def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ingest_archives(spark, tables.archive_blobs(spark, folder), tables.archive_checksums(spark, folder), out)
 
 
-# Catalog ----------------------------------------------------------------------------------------
-def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert all landed entries into a fresh catalog table and read back its current rows."""
-    out = _prepare(spark, "catalog")
-    catalog.upsert_catalog(tables.card_entries(spark, folder), out, batch_id=0)
-    return catalog.read_catalog(spark, out).select("card_key", "archive_name", "data_date", "landed_at", "version_count")
-
-
+# Sets --------------------------------------------------------------------------------------------
 def set_hierarchy_roots(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return insights.set_hierarchy_roots(tables.set_entries(spark, folder))
@@ -119,7 +112,7 @@ def build_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
 def write_parquet_layer(spark: SparkSession, folder: str) -> DataFrame:
     out = _prepare(spark, "layer")
     wh = Warehouse.from_folder(spark, folder)
-    return layers.write_parquet_layer(spark, wh.staging, out)
+    return layers.write_parquet_layer(spark, {n: staging.contract_view(n, df) for n, df in wh.staging.items()}, out)
 
 
 def read_parquet_layer(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,17 @@ MICROS_PER_DAY = 86_400_000_000
 def start_catalog_stream(
     entries_stream: DataFrame, catalog_folder: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert every micro-batch of landed entries into the catalog at `catalog_folder`."""
-    writer = entries_stream.writeStream.foreachBatch(
-        lambda batch, batch_id: catalog.upsert_catalog(batch, catalog_folder, batch_id)
-    ).option("checkpointLocation", checkpoint)
+    """Upsert every micro-batch of landed entries into the catalog at `catalog_folder`.
+
+    Batches are stored under the query's own id, which lives in its checkpoint: several streams may
+    feed one catalog, and a stream that starts over with a new checkpoint replaces nothing.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        catalog.upsert_catalog(batch, catalog_folder, batch_id, source=f"stream-{query}")
+
+    writer = entries_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

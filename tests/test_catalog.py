@@ -76,7 +76,7 @@ def test_stream_equals_batch(spark, sf001, scratch_dir):
     q = catalog_stream.start_catalog_stream(stream, f"{scratch_dir}/catalog", f"{scratch_dir}/ck")
     q.awaitTermination()
     streamed = catalog.read_catalog(spark, f"{scratch_dir}/catalog")
-    batch = catalog.current_catalog(entries)
+    batch = catalog.catalog_snapshot(entries)
     key = ["card_key", "data_date", "version_count"]
     assert sorted(map(tuple, streamed.select(*key).collect())) == sorted(map(tuple, batch.select(*key).collect()))
     # A restarted stream with its checkpoint sees nothing new and changes nothing.
@@ -98,3 +98,43 @@ def test_landing_volume_stream(spark, sf001, scratch_dir):
     got = catalog_stream.landing_volume(spark, f"{scratch_dir}/parts")
     assert got.agg({"entry_count": "sum"}).first()[0] == entries.count()
     assert got.where("distinct_keys > entry_count").count() == 0
+
+
+def test_versions_tell_null_from_empty_and_field_from_field(spark, scratch_dir):
+    faces = [
+        None,
+        [],
+        [playable_face(colors=None)],
+        [playable_face(colors=[])],
+        [playable_face(supertypes=["W"], subtypes=[])],
+        [playable_face(supertypes=[], subtypes=["W"])],
+    ]
+    entries = entries_df(spark, [entry("A", f, "a", "2025-01-01", landed=t(2)) for f in faces])
+    assert catalog.catalog_snapshot(entries).first()["version_count"] == len(faces)
+    assert catalog.version_conflicts(entries).first()["version_count"] == len(faces)
+    catalog.upsert_catalog(entries, f"{scratch_dir}/c", 0)
+    assert catalog.read_catalog(spark, f"{scratch_dir}/c").first()["version_count"] == len(faces)
+
+
+def test_sources_with_equal_batch_numbers_and_compaction(spark, scratch_dir):
+    entries = sample(spark)
+    folder = f"{scratch_dir}/catalog"
+    catalog.upsert_catalog(entries.where("archive_name = 'a2'"), folder, 0, source="one")
+    catalog.upsert_catalog(entries.where("archive_name <> 'a2'"), folder, 0, source="two")
+    assert snapshot_rows(catalog.read_catalog(spark, folder)) == EXPECTED
+    catalog.compact_catalog(spark, folder, f"{folder}-compact")
+    assert snapshot_rows(catalog.read_catalog(spark, f"{folder}-compact")) == EXPECTED
+
+
+def test_two_streams_feed_one_catalog(spark, scratch_dir):
+    entries = sample(spark)
+    for name, rows in (("x", "archive_name = 'a2'"), ("y", "archive_name <> 'a2'")):
+        entries.where(rows).write.parquet(f"{scratch_dir}/{name}")
+        stream = spark.readStream.schema(schemas.CARD_ENTRIES).parquet(f"{scratch_dir}/{name}")
+        catalog_stream.start_catalog_stream(stream, f"{scratch_dir}/catalog", f"{scratch_dir}/ck-{name}").awaitTermination()
+    assert snapshot_rows(catalog.read_catalog(spark, f"{scratch_dir}/catalog")) == EXPECTED
+
+
+def test_empty_landing(spark, scratch_dir):
+    catalog.upsert_catalog(sample(spark).limit(0), f"{scratch_dir}/c", 0)
+    assert catalog.read_catalog(spark, f"{scratch_dir}/c").count() == 0

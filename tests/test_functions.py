@@ -81,3 +81,18 @@ def test_slug_shape_on_random_keys(spark):
     twice = [r[0] for r in df.select(slug(F.col("s"))).collect()]
     assert once == twice
     assert all(re.fullmatch(r"([a-z0-9]+(-[a-z0-9]+)*)?", s) for s in once)
+
+
+def test_slugs_of_accents_ligatures_and_modified_letters(spark):
+    names = {
+        "E\u0301ternal": "eternal",
+        "\ufb01re": "fire",
+        "\u01fdon": "aeon",
+        "\u01fere": "ore",
+        "\u0192lorin": "florin",
+        "\u00c6ther Straße": "aether-strasse",
+        "\u0141ód\u017a": "lodz",
+        "\u0181o\u1eaf": "boa",
+    }
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r[0]: r[1] for r in df.select("name", slug(F.col("name"))).collect()} == names

@@ -20,7 +20,8 @@ def landed(spark, folder):
 
 
 def log_rows(df):
-    return sorted((r["report_name"], r["success"], r["row_count"], tuple(r["result_columns"])) for r in df.collect())
+    assert df.columns == ["report_name", "success", "row_count", "result_columns", "error"]
+    return sorted((r["report_name"], r["success"], r["row_count"], tuple(r["result_columns"]), r["error"]) for r in df.collect())
 
 
 def test_layers_round_trip_and_refresh(spark, tiny, scratch_dir):
@@ -39,6 +40,9 @@ def test_layers_round_trip_and_refresh(spark, tiny, scratch_dir):
 
     core = {r["table_name"]: (r["row_count"], r["column_count"]) for r in
             jobs.build_core_layer(spark, f"{root}/staging", f"{root}/core").collect()}
+    for layer, declared in (("staging", schemas.STAGING), ("core", schemas.CORE)):
+        for name, schema in declared.items():
+            assert spark.read.parquet(f"{root}/{layer}/tables/{name}").columns == schema.fieldNames()
     assert core["cards"] == (summary["cards"]["row_count"], 36) and core["card_faces"][1] == 28
 
     first = jobs.publish_semantic_layer(spark, f"{root}/core").collect()
@@ -57,6 +61,30 @@ def test_layers_round_trip_and_refresh(spark, tiny, scratch_dir):
     assert log_rows(refreshed) == log_rows(reports)
     resumed = jobs.full_warehouse_refresh(spark, blobs, sums, entries, set_records, f"{scratch_dir}/refresh")
     assert log_rows(resumed) == log_rows(reports)
+    fewer = entries.where("card_key < 'M'")
+    changed = jobs.full_warehouse_refresh(spark, blobs, sums, fewer, set_records, f"{scratch_dir}/refresh")
+    changed.collect()
+    assert spark.read.parquet(f"{scratch_dir}/refresh/core/tables/cards").count() < core["cards"][0]
+
+
+def test_failing_report_and_failing_gate_are_recorded(spark, tiny, scratch_dir, monkeypatch):
+    _, _, entries, set_records = landed(spark, tiny)
+    root = f"{scratch_dir}/wh"
+    jobs.scope_filter_catalog(spark, entries, set_records, f"{root}/scope")
+    with pytest.raises(layers.MissingTablesError):
+        jobs.build_core_layer(spark, f"{root}/none", f"{root}/core")
+    assert len(spark.read.json(f"{root}/core/report").first()["errors"]) == 5
+    jobs.build_staging_layer(spark, f"{root}/scope", f"{root}/staging")
+    jobs.build_core_layer(spark, f"{root}/staging", f"{root}/core")
+    message = "x" * 3000
+
+    def fail(views):
+        raise ValueError(message)
+
+    monkeypatch.setattr(jobs, "DESIGN_REPORTS", (("broken", fail), jobs.DESIGN_REPORTS[3]))
+    log = {r["report_name"]: r for r in jobs.run_design_reports(spark, f"{root}/core", f"{root}/reports").collect()}
+    assert log["broken"]["error"] == f"ValueError: {message}"
+    assert log["q4_mechanic_frequency"]["success"]
 
 
 def test_missing_tables_are_listed_together(spark, scratch_dir):

@@ -29,20 +29,20 @@ def test_staging_and_core_edge_cases(spark):
             playable_face(name="Two", faceName="Back", manaValue=3.0, faceManaValue=0.0, colors=["U"],
                           keywords=["Ward"], power="2", toughness="0", text=None, types=["Creature", "creature"]),
         ]),
-        entry("Odd Stats", [playable_face(power="*", toughness="1+*", manaValue=0.5, loyalty=".5", text="a b  c",
+        entry("Odd Stats", [playable_face(name="Odd Stats", power="*", toughness="1+*", manaValue=0.5, loyalty=".5", text="a b  c",
                                           printings=["OLD", "CCC"], legalities={"Modern": "Legal", "commander": "Legal"},
                                           types=None, keywords=None)]),
     ]
     wh = warehouse(spark, rows, SETS)
-    cards = {r["card_key"]: r for r in wh.core["cards"].collect()}
+    cards = {r["name"]: r for r in wh.core["cards"].collect()}
     assert cards["A B"]["id"] == cards["A-B"]["id"] == "a-b"
     assert cards["A B"]["first_printing_set"] == "CCC" and cards["A B"]["first_printing_date"] == dt.date(2001, 5, 5)
     assert cards["A-B"]["first_printing_set"] is None
     assert cards["Odd Stats"]["first_printing_set"] == "OLD"
     assert cards["Odd Stats"]["mana_value"] is None
     assert cards["Odd Stats"]["legalities_count"] == 2 and cards["Odd Stats"]["is_legal_modern"] is False
-    assert cards["Two // Face"]["color_count"] == 2 and cards["Two // Face"]["is_multi"]
-    assert cards["Two // Face"]["face_count"] == 2
+    assert cards["Two"]["color_count"] == 2 and cards["Two"]["is_multi"]
+    assert cards["Two"]["face_count"] == 2
     faces = {(r["card_id"], r["face_index"]): r for r in wh.core["card_faces"].collect()}
     front, back = faces[("two-face", 0)], faces[("two-face", 1)]
     assert front["name"] == "Two" and front["mana_value"] == 3 and back["name"] == "Back"

@@ -24,3 +24,10 @@ def test_parquet_scan_prunes_columns(spark, tiny):
     assert "ReadSchema" in plan or "FileScan" in plan
     entries = dq.slug_ids(spark, tiny)
     assert "faces" not in entries._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flags_read_only_their_own_field(sf001, spark):
+    from grimoire.plans import design_queries
+
+    plan = design_queries.flag_funny(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "isFunny" in plan and "rulings" not in plan and "text" not in plan
