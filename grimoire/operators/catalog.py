@@ -7,7 +7,7 @@ greatest landing time, then the greatest archive name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -62,9 +62,33 @@ def current_catalog(entries: DataFrame) -> DataFrame:
     return latest(entries, *[F.col(c) for c in ENTRY_COLUMNS if c != "card_key"])
 
 
+def change_log(entries: DataFrame) -> DataFrame:
+    """One row per delivered version of a card and face field that differs from the version before.
+
+    Versions are a card's distinct rows by data date, landing time and archive; a changed number of
+    faces is one change, of field 'faces'. Fields are compared by digest, so texts aren't carried.
+    """
+    faces = canonical_faces(F.col("faces"))
+    names = schemas.CARD_ENTRIES["faces"].dataType.elementType.fieldNames()
+    fields = F.array(*[F.struct(F.lit(n).alias("field"), content_digest(v=faces.getField(n)).alias("digest")) for n in names])
+    versions = entries.select(
+        "card_key", "data_date", "landed_at", "archive_name", row_digest().alias("row_digest"),
+        F.coalesce(F.size("faces"), F.lit(0)).alias("n"), fields.alias("fields"),
+    ).dropDuplicates(["card_key", "row_digest"])
+    order = Window.partitionBy("card_key").orderBy(F.col("data_date").asc_nulls_first(), "landed_at", "archive_name")
+    before = {f"previous_{c}": F.lag(c).over(order) for c in ("archive_name", "n", "fields")}
+    pairs = versions.withColumn("position", F.row_number().over(order)).withColumns(before).where("position > 1")
+    changed = F.when(F.col("n") != F.col("previous_n"), F.array(F.lit("faces"))).when(
+        F.col("n") > 0, F.expr("transform(array_except(fields, previous_fields), x -> x.field)")
+    )
+    return pairs.select(
+        "card_key", "data_date", "landed_at", "archive_name", F.explode(changed).alias("field"), "previous_archive_name"
+    )
+
+
 def _version_counts(versions: DataFrame) -> DataFrame:
     """Number of distinct row_digest values per card_key."""
-    return versions.distinct().groupBy("card_key").agg(F.count(F.lit(1)).alias("version_count"))
+    return versions.select("card_key", "row_digest").distinct().groupBy("card_key").agg(F.count(F.lit(1)).alias("version_count"))
 
 
 def catalog_snapshot(entries: DataFrame) -> DataFrame:
@@ -126,7 +150,7 @@ def upsert_catalog(entries: DataFrame, folder: str, batch_id: int, source: str =
     """
     added = {
         "entries": current_catalog(entries).select(*ENTRY_COLUMNS),
-        "versions": entries.select("card_key", row_digest().alias("row_digest")).distinct(),
+        "versions": entries.select("card_key", row_digest().alias("row_digest"), "landed_at").distinct(),
     }
     for name, rows in added.items():
         (
@@ -141,8 +165,8 @@ def upsert_catalog(entries: DataFrame, folder: str, batch_id: int, source: str =
 def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     root = folder.rstrip("/")
     entries = spark.read.schema(StructType([*_ENTRIES.fields, *_parse(_PLACE)])).parquet(f"{root}/entries")
-    versions = spark.read.schema(f"card_key string, row_digest string, {_PLACE}").parquet(f"{root}/versions")
-    return entries.select(*ENTRY_COLUMNS), versions.select("card_key", "row_digest")
+    versions = spark.read.schema(f"card_key string, row_digest string, landed_at timestamp, {_PLACE}").parquet(f"{root}/versions")
+    return entries.select(*ENTRY_COLUMNS), versions.select("card_key", "row_digest", "landed_at")
 
 
 def _parse(ddl: str) -> list[StructField]:
@@ -155,6 +179,18 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return current_catalog(entries).join(_version_counts(versions), "card_key")
 
 
+def late_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """read_catalog with late_versions: a card's versions that landed after its current entry did."""
+    current = read_catalog(spark, folder)
+    landed = _stored(spark, folder)[1].distinct().withColumnRenamed("landed_at", "version_landed_at")
+    late = (
+        landed.join(current.select("card_key", "landed_at"), "card_key")
+        .groupBy("card_key")
+        .agg(F.count_if(F.col("version_landed_at") > F.col("landed_at")).alias("late_versions"))
+    )
+    return current.join(late, "card_key")
+
+
 def compact_catalog(spark: SparkSession, folder: str, into: str) -> None:
     """Write the catalog at `folder` as a single batch of a new catalog at `into`."""
     entries, versions = _stored(spark, folder)

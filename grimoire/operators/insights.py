@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grimoire import rules
-from grimoire.functions import release_period
+from grimoire.functions import release_period, release_period_order
+from grimoire.operators.core import dated_sets
+from grimoire.operators.joins import attach_single_row
+from grimoire.operators.views import complexity_score
 from grimoire.session import ensure_checkpoint_dir
 
 
@@ -113,3 +116,62 @@ def set_hierarchy_roots(set_records: DataFrame, checkpoint: bool = True) -> Data
         F.when(F.col("done"), F.col("steps")).cast("bigint").alias("depth"),
         (~F.col("done")).alias("in_cycle"),
     )
+
+
+#: Card types in the order in which they name a card's category.
+CATEGORY_TYPES = ("creature", "artifact", "enchantment", "instant", "sorcery", "planeswalker", "land")
+
+
+def complexity_drivers(design: DataFrame) -> DataFrame:
+    """How much each card category adds to the rise of mean complexity since the earliest period.
+
+    A category's part in a period is its share of the cards times its distance from the earliest
+    period's mean score; its contribution is that part less its part in the earliest period.
+    """
+    category = F.concat_ws("+", *[F.when(F.col(f"is_{t}"), F.lit(t)) for t in CATEGORY_TYPES])
+    year = F.col("first_printing_year")
+    groups = design.groupBy(
+        release_period(year).alias("release_period"),
+        release_period_order(year).alias("period_order"),
+        F.coalesce(F.nullif(category, F.lit("")), F.lit("other")).alias("card_category"),
+    ).agg(F.count(F.lit(1)).alias("card_count"), F.sum("design_complexity_score").alias("score"))
+    periods = groups.groupBy("release_period", "period_order").agg(F.sum("card_count").alias("cards"), F.sum("score").alias("total"))
+    first = periods.agg(F.min(F.struct("period_order", "release_period", (F.col("total") / F.col("cards")).alias("mean"))).alias("first"))
+    categories = groups.agg(F.collect_set("card_category").alias("categories"))
+    grid = attach_single_row(attach_single_row(periods, first), categories).select(
+        "release_period", "cards", "first", F.explode("categories").alias("card_category")
+    )
+    parts = grid.join(groups.drop("period_order"), ["release_period", "card_category"], "left").select(
+        "release_period",
+        "card_category",
+        F.coalesce("card_count", F.lit(0)).cast("bigint").alias("card_count"),
+        (F.coalesce("card_count", F.lit(0)) / F.col("cards")).alias("share"),
+        (F.col("score") / F.col("card_count")).alias("avg_complexity"),
+        F.col("first"),
+    )
+    part = F.coalesce(F.col("share") * (F.col("avg_complexity") - F.col("first.mean")), F.lit(0.0))
+    earliest = F.when(F.col("release_period") == F.col("first.release_period"), part)
+    base = F.max(earliest).over(Window.partitionBy("card_category"))
+    return parts.withColumn("contribution", part - base).drop("first")
+
+
+def set_reprint_profile(cards: DataFrame, sets: DataFrame) -> DataFrame:
+    """New cards and reprints of every dated set, and the mean complexity of either."""
+    printed = cards.select(
+        F.explode(F.array_distinct("printings")).alias("set_id"),
+        "first_printing_set",
+        complexity_score(F.col("text_tokens"), F.col("rulings_count"), 10).alias("score"),
+    )
+    new = F.coalesce(F.col("set_id") == F.col("first_printing_set"), F.lit(False))
+    groups = printed.groupBy("set_id").agg(
+        F.count_if(new).alias("new_cards"),
+        F.count_if(~new).alias("reprinted_cards"),
+        F.avg(F.when(new, F.col("score"))).alias("avg_complexity_new"),
+        F.avg(F.when(~new, F.col("score"))).alias("avg_complexity_reprinted"),
+    )
+    dates = dated_sets(sets).select(F.col("id").alias("set_id"), F.col("set_date").alias("release_date"))
+    share = F.col("reprinted_cards") / (F.col("new_cards") + F.col("reprinted_cards"))
+    return groups.join(dates, "set_id").select(
+        "set_id", "release_date", "new_cards", "reprinted_cards", share.alias("reprint_share"),
+        "avg_complexity_new", "avg_complexity_reprinted",
+    )

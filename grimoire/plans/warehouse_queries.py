@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grimoire import schemas
-from grimoire.operators import catalog, insights, learning, staging
+from grimoire.operators import catalog, insights, learning, reports, staging
 from grimoire.plans import jobs
 from grimoire.plans.warehouse import Warehouse
 from grimoire.session import ensure_checkpoint_dir, run_folder
@@ -175,6 +175,36 @@ def stream_catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+LANDING_FOLDERS = ("card_entries", "card_backfill", "card_corrections")
+
+
+def _all_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the three landing folders together."""
+    first, *others = (spark.read.schema(schemas.CARD_ENTRIES).parquet(f"{folder}/{name}.parquet") for name in LANDING_FOLDERS)
+    for rows in others:
+        first = first.unionByName(rows)
+    return first
+
+
+def stream_catalog_latest_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalog kept by a stream per landing folder, checked against the merge of all rows."""
+    root = _prepare(spark, "landings-stream")
+    for name in LANDING_FOLDERS:
+        rows = _landed_stream(spark, folder, name, schemas.CARD_ENTRIES)
+        catalog_stream.start_catalog_stream(rows, f"{root}/catalog", f"{root}/checkpoint-{name}").awaitTermination()
+    columns = ["card_key", "archive_name", "data_date", "landed_at", "version_count"]
+    kept = catalog.late_versions(spark, f"{root}/catalog").select(*columns, "late_versions").checkpoint()
+    merged = catalog.catalog_snapshot(_all_landings(spark, folder)).select(*columns).checkpoint()
+    different = kept.select(*columns).exceptAll(merged).union(merged.exceptAll(kept.select(*columns)))
+    if not different.isEmpty():
+        raise RuntimeError(f"the streamed catalog differs from the merge of all rows: {different.first()}")
+    return kept
+
+
+def catalog_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.change_log(_all_landings(spark, folder))
+
+
 def stream_landing_volume(spark: SparkSession, folder: str) -> DataFrame:
     root = _prepare(spark, "landing-stream")
     q = catalog_stream.start_landing_volume_stream(
@@ -219,5 +249,25 @@ def card_color_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learning.card_color_classifier(wh.design, wh.core["card_faces"], wh.core["keywords"])
 
 
+def set_size_outliers(spark: SparkSession, folder: str, least_cards: int = 50) -> DataFrame:
+    """Design outliers among sets with enough cards to judge, from the large and the small sets."""
+    ensure_checkpoint_dir(spark)
+    small_cards = spark.read.schema(schemas.CARD_ENTRIES).parquet(f"{folder}/small_set_cards.parquet")
+    small_sets = spark.read.schema(schemas.SET_RECORD).parquet(f"{folder}/small_sets.parquet")
+    wh = Warehouse(
+        tables.card_entries(spark, folder).unionByName(small_cards), tables.set_entries(spark, folder).unionByName(small_sets)
+    )
+    return reports.set_size_outliers(wh.set_profile, least_cards)
+
+
+def complexity_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.complexity_drivers(Warehouse.from_folder(spark, folder).design)
+
+
+def set_reprint_profile(spark: SparkSession, folder: str) -> DataFrame:
+    core = Warehouse.from_folder(spark, folder).core
+    return insights.set_reprint_profile(core["cards"], core["sets"])
+
+
 def set_design_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learning.set_design_clusters(Warehouse.from_folder(spark, folder).set_profile)

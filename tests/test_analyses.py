@@ -92,3 +92,29 @@ def test_clusters_cover_every_profiled_set(spark, sf001):
     profile = Warehouse.from_folder(spark, sf001).set_profile
     assert clusters.count() == profile.count()
     assert all(r["distance_to_center"] is not None and not math.isnan(r["distance_to_center"]) for r in clusters.collect())
+
+
+def test_complexity_drivers(spark):
+    flags = ("creature", "artifact", "enchantment", "instant", "sorcery", "planeswalker", "land")
+    rows = [(1994, 10, "creature"), (1995, 20, "land"), (2000, 40, "creature"), (2000, 20, "none"), (1999, 30, "creature"), (2000, 30, "land")]
+    design = spark.createDataFrame(
+        [(y, s, *(f == kind for f in flags)) for y, s, kind in rows],
+        "first_printing_year bigint, design_complexity_score bigint, " + ", ".join(f"is_{f} boolean" for f in flags),
+    )
+    found = {(r["release_period"], r["card_category"]): r for r in insights.complexity_drivers(design).collect()}
+    assert len(found) == 6
+    assert found[("1993-1995", "other")]["card_count"] == 0 and found[("1993-1995", "creature")]["contribution"] == 0
+    later = [r["contribution"] for (p, _), r in found.items() if p == "1996-2000"]
+    assert abs(sum(later) - (30 - 15)) < 1e-9
+    # Half the cards, 20 above the first mean of 15; before, half the cards, 5 below it.
+    assert abs(found[("1996-2000", "creature")]["contribution"] - (0.5 * 20 + 0.5 * 5)) < 1e-9
+
+
+def test_set_reprint_profile(spark):
+    cards = spark.createDataFrame(
+        [(["A", "B", "B"], "A", 10, 1), (["B"], "B", 4, None), (["X"], None, 1, 1), (None, None, 1, 1)],
+        "printings array<string>, first_printing_set string, text_tokens bigint, rulings_count bigint",
+    )
+    sets = spark.sql("SELECT * FROM VALUES ('A', DATE'2000-01-01'), ('B', DATE'2001-01-01'), ('X', NULL) AS t(id, release_date)")
+    found = {r["set_id"]: tuple(r)[2:] for r in insights.set_reprint_profile(cards, sets).collect()}
+    assert found == {"A": (1, 0, 0.0, 20.0, None), "B": (1, 1, 0.5, 4.0, 20.0)}

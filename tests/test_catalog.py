@@ -138,3 +138,23 @@ def test_two_streams_feed_one_catalog(spark, scratch_dir):
 def test_empty_landing(spark, scratch_dir):
     catalog.upsert_catalog(sample(spark).limit(0), f"{scratch_dir}/c", 0)
     assert catalog.read_catalog(spark, f"{scratch_dir}/c").count() == 0
+
+
+def test_change_log(spark):
+    one, two = playable_face(text="a", subtypes=None), playable_face(text="b", subtypes=[])
+    rows = [
+        entry("A", [one], "a1", "2025-01-01", landed=t(2)),
+        entry("A", [one], "a1", "2025-01-01", landed=t(2)),  # exact repeat
+        entry("A", [two], "a2", "2025-01-03", landed=t(4)),
+        entry("A", [two, one], "a3", "2025-01-05", landed=t(6)),
+        entry("B", None, "b1", None, landed=t(9)),
+        entry("B", [], "b2", "2025-01-01", landed=t(3)),
+    ]
+    found = {(r["archive_name"], r["field"], r["previous_archive_name"]) for r in catalog.change_log(entries_df(spark, rows)).collect()}
+    assert found == {("a2", "text", "a1"), ("a2", "subtypes", "a1"), ("a3", "faces", "a2")}
+
+
+def test_late_versions(spark, scratch_dir):
+    catalog.upsert_catalog(sample(spark), f"{scratch_dir}/c", 0)
+    late = {r["card_key"]: r["late_versions"] for r in catalog.late_versions(spark, f"{scratch_dir}/c").collect()}
+    assert late == {"A": 1, "B": 1, "C": 0, "c": 0}
