@@ -9,6 +9,10 @@ all windows would shuffle many times the corpus, so neighboring windows travel t
 2. Only where an anchor occurs with different contents, at the edges of passages and of edits, are
    single windows hashed and compared, one stretch of each content.
 
+A frequent line gives one anchor to a large share of all stretches. Such anchors are split by content,
+and frequent contents once more by place. The first stretch of each part then counts as an edge, so
+its windows still meet those of the other parts.
+
 Texts travel compressed. A stretch is known by a 128-bit hash and an edge window by a 64-bit one.
 """
 
@@ -32,6 +36,10 @@ _BYTES_AT_ONCE = 2_000_000
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 _NO_ID = -(2**63)
 
+#: Anchors and contents with over this share of all stretches are split into parts of about that size.
+HOT_SHARE = 0.001
+_BUCKETS = 1 << 16
+
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
@@ -161,6 +169,29 @@ def _stretch_rows(docs: DataFrame, windows: Windows) -> DataFrame:
     return docs.select(_known(docs), "text").mapInPandas(find, "doc long, first int, size int, anchor long, content long")
 
 
+def _hot_buckets(rows: DataFrame) -> DataFrame:
+    """(of, bucket, parts): hash buckets of anchors and contents to split. At most 2 / HOT_SHARE rows."""
+    keys = F.array(*[F.struct(F.lit(c).alias("of"), F.pmod(c, F.lit(_BUCKETS)).alias("bucket")) for c in ("anchor", "content")])
+    counts = rows.select(F.explode(keys).alias("key")).groupBy("key.of", "key.bucket").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("of"))
+    return counts.select("of", "bucket", F.ceil(share / HOT_SHARE).alias("parts")).where("parts > 1")
+
+
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """rows with `split`, whether their anchor or content is split, and `part`, the part they belong to."""
+    hot = saved(_hot_buckets(rows), "hot-stretches")
+    for key in ("anchor", "content"):
+        parts = hot.where(F.col("of") == key).select(F.col("bucket").alias(f"{key}_bucket"), F.col("parts").alias(f"{key}_parts"))
+        rows = rows.join(F.broadcast(parts), F.pmod(key, F.lit(_BUCKETS)) == F.col(f"{key}_bucket"), "left")
+    by_content = F.coalesce(F.pmod("content", "anchor_parts"), F.lit(0))
+    by_place = F.coalesce(F.pmod(F.xxhash64("doc", "first"), "content_parts"), F.lit(0))
+    return rows.select(
+        "doc", "first", "size", "anchor", "content",
+        F.coalesce("anchor_parts", "content_parts").isNotNull().alias("split"),
+        (by_content * int(2 / HOT_SHARE) + by_place).alias("part"),
+    )
+
+
 def _edge_windows(texts: DataFrame, windows: Windows) -> DataFrame:
     """(doc, first, window): the hash of every window in the edge stretches of texts."""
 
@@ -184,17 +215,17 @@ def repeated_windows(docs: DataFrame, windows: Windows, keep_first: bool) -> Dat
     without doc_id come first. `repeats` is null for documents without repeats.
     """
     place = F.struct("doc", "first")
-    same = Window.partitionBy("anchor", "content")
-    rows = _stretch_rows(docs, windows).select(
+    same = Window.partitionBy("anchor", "part", "content")
+    rows = _with_parts(_stretch_rows(docs, windows)).select(
         "*",
-        F.count(F.lit(1)).over(Window.partitionBy("anchor")).alias("anchors"),
+        F.count(F.lit(1)).over(Window.partitionBy("anchor", "part")).alias("anchors"),
         F.count(F.lit(1)).over(same).alias("copies"),
         (F.min(place).over(same) == place).alias("is_first"),
     )
-    edge = F.col("is_first") & (F.col("copies") < F.col("anchors"))
+    edge = F.col("is_first") & (F.col("split") | (F.col("copies") < F.col("anchors")))
     repeated = ~F.col("is_first") if keep_first else F.col("copies") > 1
     stretch = F.struct("first", "size")
-    found = rows.where("anchors > 1").select("doc", F.when(repeated, stretch).alias("whole"), F.when(edge, stretch).alias("edge"))
+    found = rows.where("split or anchors > 1").select("doc", F.when(repeated, stretch).alias("whole"), F.when(edge, stretch).alias("edge"))
     found = found.where("whole is not null or edge is not null")
     found = saved(found.groupBy("doc").agg(F.collect_list("whole").alias("whole"), F.collect_list("edge").alias("edges")), "stretches")
 

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from grimoire.llm import repeats
 from grimoire.llm.repeated_passages import remove_repeated_passages
 from grimoire.llm.repeated_strings import remove_repeated_strings
 
@@ -15,6 +16,12 @@ def positions(sequences, length):
     return where
 
 
+@pytest.fixture(params=[0.001, 0.2, 1.0], ids=["all split", "some split", "none split"])
+def hot_share(request, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_SHARE", request.param)
+
+
+@pytest.mark.usefixtures("hot_share")
 @pytest.mark.parametrize("length", [5, 20])
 def test_passages_match_comparing_all_windows(corpus, texts, length):
     words = [(d, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for d, t in texts]
@@ -28,6 +35,7 @@ def test_passages_match_comparing_all_windows(corpus, texts, length):
     assert found == expected
 
 
+@pytest.mark.usefixtures("hot_share")
 @pytest.mark.parametrize("length", [12, 200])
 def test_strings_match_comparing_all_windows(corpus, texts, length):
     data = [(d, (t or "").encode()) for d, t in texts]
