@@ -175,3 +175,22 @@ def set_reprint_profile(cards: DataFrame, sets: DataFrame) -> DataFrame:
         "set_id", "release_date", "new_cards", "reprinted_cards", share.alias("reprint_share"),
         "avg_complexity_new", "avg_complexity_reprinted",
     )
+
+
+def mechanic_pairs(keywords: DataFrame, cards: DataFrame) -> DataFrame:
+    """Pairs of mechanics that share cards, and how much more often than by chance (lift).
+
+    A card's mechanics are gathered first, so pairs are formed within its few distinct ones.
+    """
+    per_card = keywords.groupBy("card_id").agg(F.sort_array(F.collect_set("keyword")).alias("mechanics"))
+    firsts = per_card.select("mechanics", F.posexplode("mechanics").alias("pos", "mechanic_a"))
+    pairs = firsts.select("mechanic_a", F.explode(F.expr("slice(mechanics, pos + 2, size(mechanics))")).alias("mechanic_b"))
+    both = pairs.groupBy("mechanic_a", "mechanic_b").agg(F.count(F.lit(1)).alias("cards_with_both"))
+    for side in ("a", "b"):
+        single = keywords.groupBy(F.col("keyword").alias(f"mechanic_{side}")).agg(F.count_distinct("card_id").alias(f"cards_with_{side}"))
+        both = both.join(single, f"mechanic_{side}")
+    all_cards = cards.agg(F.count_distinct("id").alias("all_cards"))
+    lift = F.col("cards_with_both").cast("double") * F.col("all_cards") / (F.col("cards_with_a").cast("double") * F.col("cards_with_b"))
+    return attach_single_row(both, all_cards).select(
+        "mechanic_a", "mechanic_b", "cards_with_a", "cards_with_b", "cards_with_both", lift.alias("lift")
+    )

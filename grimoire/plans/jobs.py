@@ -337,3 +337,26 @@ def full_warehouse_refresh(
             marker.coalesce(1).write.mode("overwrite").json(_sub(root, f"_stages/{stage}"))
         after = finished
     return spark.read.schema(_LOGGED).json(_sub(paths["reports"], "run_log")).selectExpr("inline(reports)")
+
+
+def release_warehouse_refresh(spark: SparkSession, blobs: DataFrame, checksums: DataFrame, root: str) -> DataFrame:
+    """Build every layer under `root` from catalog releases alone, replacing earlier ones.
+
+    Only verified archives are read. Returns (layer, object_name, row_count) for every table, view
+    and report; a failed report has no row count. A core schema failure raises after its report is saved.
+    """
+    paths = {s: _sub(root, s) for s in ("entries", *STAGES)}
+    ingest_archives(spark, blobs, checksums, paths["ingest"])
+    documents = spark.read.parquet(_sub(paths["ingest"], "documents")).join(blobs.select("path", "modificationTime"), "path")
+    loaded = {"cards": archives.release_cards(documents), "sets": archives.release_sets(documents)}
+    entries = layers.write_parquet_layer(spark, loaded, paths["entries"])
+    cards, sets = (spark.read.schema(df.schema).parquet(layers.table_path(paths["entries"], n)) for n, df in loaded.items())
+    scope_filter_catalog(spark, cards, sets, paths["scope"])
+    staged = build_staging_layer(spark, paths["scope"], paths["staging"])
+    core = build_core_layer(spark, paths["staging"], paths["core"])
+    views = publish_semantic_layer(spark, paths["core"]).where("namespace = 'analytics'")
+    log = run_design_reports(spark, paths["core"], paths["reports"]).withColumnRenamed("report_name", "object_name")
+    result = views.select(F.col("namespace").alias("layer"), "object_name", "row_count")
+    for layer, counts in {"entries": entries, "staging": staged, "core": core}.items():
+        result = result.union(counts.select(F.lit(layer), "table_name", "row_count"))
+    return result.union(log.select(F.lit("reports"), "object_name", "row_count"))

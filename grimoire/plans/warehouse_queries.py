@@ -7,13 +7,15 @@ folder (spark.checkpoint.dir), so they never touch their inputs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grimoire import schemas
 from grimoire.operators import catalog, insights, learning, reports, staging
-from grimoire.plans import jobs
+from grimoire.plans import incremental, jobs
 from grimoire.plans.warehouse import Warehouse
 from grimoire.session import ensure_checkpoint_dir, run_folder
 from grimoire.sources import archives, layers, tables
@@ -158,6 +160,23 @@ def full_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def release_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse of successive catalog releases, from their archives and sidecars."""
+    blobs = tables.read_table(spark, folder, "release_archives")
+    return jobs.release_warehouse_refresh(spark, blobs, tables.read_table(spark, folder, "release_checksums"), _prepare(spark, "releases"))
+
+
+def incremental_core_refresh(
+    spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """What the entries landed since a point in time change in core tables built before it."""
+    root = _prepare(spark, "core-state")
+    entries, sets = tables.card_entries(spark, folder), tables.set_entries(spark, folder)
+    incremental.build_core_state(entries.where(F.col("landed_at") < F.lit(since)), sets, root)
+    incremental.refresh_core_state(entries, sets, root, since, refresh=1)
+    return incremental.core_changes(spark, root, refresh=1)
+
+
 # Streams ----------------------------------------------------------------------------------------
 def _landed_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """A file stream over one landed table (its file name as a one-file pattern)."""
@@ -260,6 +279,11 @@ def set_size_outliers(spark: SparkSession, folder: str, least_cards: int = 50) -
     return reports.set_size_outliers(wh.set_profile, least_cards)
 
 
+def mechanic_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    core = Warehouse.from_folder(spark, folder).core
+    return insights.mechanic_pairs(core["keywords"], core["cards"])
+
+
 def complexity_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return insights.complexity_drivers(Warehouse.from_folder(spark, folder).design)
 
