@@ -47,13 +47,13 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (long) of every document."""
+    """doc_id, text_key (a hash of the text) and fingerprint (long) of every document."""
 
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(x, shingle_words) for x in texts], dtype="int64")
 
-    return docs.select("doc_id", F.pandas_udf(of, "long")("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.pandas_udf(of, "long")("text").alias("fingerprint"))
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -77,25 +77,42 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """doc_id, fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id reachable."""
-    marked = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+def _marked(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return saved(fingerprints(docs, shingle_words), "fingerprints")
+
+
+def _groups(marked: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """(fingerprint, root) of every distinct fingerprint, and (root, first) with each group's first document."""
+    # Documents without doc_id come last; the text's hash orders rows that share a doc_id.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    distinct = marked.groupBy("fingerprint").agg(first.alias("first"))
     roots = connected_components(fingerprint_links(distinct, max_distance))
     placed = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = placed.join(smallest, "root").select("fingerprint", "component_id")
+    return placed.select("fingerprint", "root"), placed.groupBy("root").agg(F.min("first").alias("first"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """doc_id, fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id reachable."""
+    marked = _marked(docs, shingle_words)
+    placed, firsts = _groups(marked, max_distance)
+    classes = placed.join(firsts, "root").select("fingerprint", F.col("first.doc_id").alias("component_id"))
     return marked.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """docs with the smallest doc_id of every group of near duplicates; rows without doc_id stay."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """docs with one document of every group of near duplicates, that with the smallest doc_id.
+
+    Different texts that share a doc_id are judged one by one. Rows that repeat both doc_id and text
+    stay or go together.
+    """
+    firsts = _groups(_marked(docs, shingle_words), max_distance)[1].select("first.doc_id", "first.text_key")
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = rows["doc_id"].eqNullSafe(firsts["doc_id"]) & (rows["text_key"] == firsts["text_key"])
+    return rows.join(firsts, same, "left_semi").select("document.*")
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

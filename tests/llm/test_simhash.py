@@ -60,6 +60,14 @@ def test_keeps_one_of_each_group(corpus, texts):
     assert sorted(kept) == sorted(set(roots.values()))
 
 
+def test_texts_that_share_an_id_are_judged_by_themselves(corpus):
+    one, other, third = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, one), (2, one), (2, other), (3, other.upper()), (3, third), (None, third), (None, None), (None, "")]
+    kept = remove_near_duplicates(corpus(rows)).select("doc_id", "text").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept if r["text"]) == [(1, one), (2, other), (3, third)]
+    assert len(kept) == 4
+
+
 def test_words_beyond_one_block():
     text = " ".join(map(str, range(70_000)))
     assert fingerprint(text) % (1 << 64) == slow_fingerprint(text)
