@@ -118,22 +118,34 @@ PROFILE_SHARES = (
 )
 
 
+PROFILE_MEANS = (
+    ("avg_mana_value", "mana_value"),
+    ("avg_color_count", "color_count"),
+    ("avg_text_tokens", "text_tokens"),
+    ("avg_rulings_count", "rulings_count"),
+    ("avg_complexity_score", "design_complexity_score"),
+)
+
+
 def v_set_design_profile(core_cards: DataFrame, design: DataFrame, sets: DataFrame) -> DataFrame:
     """Per in-scope set with cards: means of design features and type and color shares.
 
+    Every printing counts each design row of its card id. Names without Latin letters share an empty
+    id, so design rows are summed per id first: a printing then meets one row, not all of them.
     Card-set pairs are aggregated per set before touching the set dimension, so the hot sets
     that hold many cards are combined map-side.
     """
-    pairs = set_card_map(core_cards).join(design, "card_id")
-    n = F.count(F.lit(1))
+    per_card = design.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("cards"),
+        *[F.sum(column).alias(f"{column}_sum") for _, column in PROFILE_MEANS],
+        *[F.count(column).alias(f"{column}_known") for _, column in PROFILE_MEANS],
+        *[F.count_if(F.col(flag)).alias(flag) for _, flag in PROFILE_SHARES],
+    )
+    pairs = set_card_map(core_cards).join(per_card, "card_id")
     per_set = pairs.groupBy("set_id").agg(
-        n.alias("paper_constructed_cards_in_set"),
-        F.avg("mana_value").alias("avg_mana_value"),
-        F.avg("color_count").alias("avg_color_count"),
-        F.avg("text_tokens").alias("avg_text_tokens"),
-        F.avg("rulings_count").alias("avg_rulings_count"),
-        F.avg("design_complexity_score").alias("avg_complexity_score"),
-        *[(F.count_if(F.col(flag)) / n).alias(name) for name, flag in PROFILE_SHARES],
+        F.sum("cards").alias("paper_constructed_cards_in_set"),
+        *[(F.sum(f"{c}_sum") / F.nullif(F.sum(f"{c}_known"), F.lit(0))).alias(name) for name, c in PROFILE_MEANS],
+        *[(F.sum(flag) / F.sum("cards")).alias(name) for name, flag in PROFILE_SHARES],
     )
     dims = sets.select(
         F.col("id").alias("set_id"),
@@ -152,11 +164,7 @@ def v_set_design_profile(core_cards: DataFrame, design: DataFrame, sets: DataFra
         "set_type",
         "all_cards_in_set",
         F.col("paper_constructed_cards_in_set").cast("bigint"),
-        "avg_mana_value",
-        "avg_color_count",
-        "avg_text_tokens",
-        "avg_rulings_count",
-        "avg_complexity_score",
+        *[name for name, _ in PROFILE_MEANS],
         *[name for name, _ in PROFILE_SHARES],
     )
 

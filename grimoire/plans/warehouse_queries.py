@@ -242,6 +242,9 @@ def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     q.awaitTermination()
+    catalog_stream.verify_waiting_archives(
+        spark, tables.archive_blobs(spark, folder), tables.archive_checksums(spark, folder), f"{root}/out"
+    )
     return catalog_stream.ingested_archives(spark, f"{root}/out")
 
 

@@ -115,7 +115,29 @@ def start_archive_ingest_stream(
     return writer.start()
 
 
+def verify_waiting_archives(spark: SparkSession, blobs: DataFrame, checksums: DataFrame, out_folder: str) -> None:
+    """Take up archives that the ingest stream left unverified and whose sidecar has landed since.
+
+    Only archives with a sidecar not seen before are read again. Their rows go under a batch id below
+    zero, documents first, so a run that stopped between the two replaces its own documents.
+    """
+    seen = spark.read.parquet(f"{out_folder}/provenance")
+    verified = seen.where("sha256_verified").select("path")
+    sidecars = archives.sidecar_hashes(checksums.where(F.col("path").endswith(".sha256"))).alias("s")
+    known = (F.col("s.archive_path") == F.col("p.path")) & (F.col("s.expected") == F.col("p.expected_sha256"))
+    news = sidecars.join(seen.alias("p"), known, "left_anti").select(F.col("archive_path").alias("path"))
+    waiting = seen.select("path").join(verified, "path", "left_anti").join(news, "path", "left_semi")
+    records = archives.ingest_records(blobs.join(waiting, "path", "left_semi"), checksums).checkpoint(eager=True)
+    batch_id = min(0, seen.agg(F.min("batch_id")).first()[0] or 0) - 1
+    documents = records.where(F.col("json").isNotNull()).select("path", "archive_name", "json")
+    _write_batch_partials(documents, f"{out_folder}/documents", batch_id)
+    _write_batch_partials(records.select(*archives.INGEST_COLUMNS), f"{out_folder}/provenance", batch_id)
+
+
 def ingested_archives(spark: SparkSession, out_folder: str) -> DataFrame:
-    """One provenance row per archive path seen by the ingest stream."""
+    """One provenance row per archive path seen by the ingest stream: a verified one if there is any,
+    else the one recorded with a sidecar."""
     prov = spark.read.parquet(f"{out_folder}/provenance")
-    return prov.dropDuplicates(["path"]).select(*archives.INGEST_COLUMNS)
+    row = F.struct(*archives.INGEST_COLUMNS)
+    best = F.struct("sha256_verified", F.col("expected_sha256").isNotNull(), -F.col("batch_id"), "expected_sha256")
+    return prov.groupBy("path").agg(F.max_by(row, best).alias("row")).select("row.*")
