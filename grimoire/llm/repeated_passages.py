@@ -2,7 +2,8 @@
 
 A passage is a window of `length` consecutive words. A word goes if a window over it has occurred
 before, by doc_id and then by position; windows are judged on the input, so overlapping repeats go
-whole. A null or short text stays as it is. Rows that repeat a doc_id count as one document.
+whole. A null or short text stays as it is. Equal rows count as one document; different texts under one
+doc_id, or without any, are documents of their own.
 """
 
 from __future__ import annotations

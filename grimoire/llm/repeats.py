@@ -14,6 +14,8 @@ and frequent contents once more by place. The first stretch of each part then co
 its windows still meet those of the other parts.
 
 Texts travel compressed. A stretch is known by a 128-bit hash and an edge window by a 64-bit one.
+
+A text is known by its doc_id, and where different texts share one or have none, by a hash as well.
 """
 
 from __future__ import annotations
@@ -135,8 +137,18 @@ def _slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def _known(docs: DataFrame) -> Column:
-    return F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(doc, version, text): version is a hash of the text where different texts may share doc, or else 0.
+
+    Ids are looked up by hash bucket, so the table of shared ones stays small however many there are.
+    """
+    doc = F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc")
+    bucket = F.pmod(F.xxhash64("doc"), F.lit(_BUCKETS))
+    texts = docs.select(doc, "text")
+    versions = texts.groupBy("doc").agg(F.min(F.xxhash64("text")).alias("least"), F.max(F.xxhash64("text")).alias("most"))
+    shared = saved(versions.where("least != most").select(bucket.alias("shared")).distinct(), "shared-ids")
+    version = F.when(F.col("shared").isNotNull(), F.xxhash64("text")).otherwise(F.lit(0)).alias("version")
+    return texts.join(F.broadcast(shared), bucket == F.col("shared"), "left").select("doc", version, "text")
 
 
 def known_id() -> Column:
@@ -144,29 +156,31 @@ def known_id() -> Column:
     return F.nullif(F.col("doc"), F.lit(_NO_ID)).alias("doc_id")
 
 
-def _compressed(docs: DataFrame) -> DataFrame:
+def _compressed(texts: DataFrame) -> DataFrame:
     def compress(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for batch in batches:
             pack = zstandard.ZstdCompressor(level=1).compress
-            yield pd.Series([pack((x or "").encode()) for x in texts], dtype=object)
+            yield pd.Series([pack((x or "").encode()) for x in batch], dtype=object)
 
-    return docs.select(_known(docs), F.pandas_udf(compress, "binary")("text").alias("packed"))
+    return texts.select("doc", "version", F.pandas_udf(compress, "binary")("text").alias("packed"))
 
 
 def unpacked(packed: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(packed)
 
 
-def _stretch_rows(docs: DataFrame, windows: Windows) -> DataFrame:
+def _stretch_rows(keyed: DataFrame, windows: Windows) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             texts = [(x or "").encode() for x in rows["text"]]
             for a, b in _slices(texts):
                 text, first, size, anchor, content = windows.stretches(texts[a:b])
-                doc = rows["doc"].to_numpy()[a:b][text]
-                yield pd.DataFrame({"doc": doc, "first": first, "size": size, "anchor": anchor, "content": content})
+                doc, version = (rows[x].to_numpy()[a:b][text] for x in ("doc", "version"))
+                yield pd.DataFrame(
+                    {"doc": doc, "version": version, "first": first, "size": size, "anchor": anchor, "content": content}
+                )
 
-    return docs.select(_known(docs), "text").mapInPandas(find, "doc long, first int, size int, anchor long, content long")
+    return keyed.mapInPandas(find, "doc long, version long, first int, size int, anchor long, content long")
 
 
 def _hot_buckets(rows: DataFrame) -> DataFrame:
@@ -184,39 +198,42 @@ def _with_parts(rows: DataFrame) -> DataFrame:
         parts = hot.where(F.col("of") == key).select(F.col("bucket").alias(f"{key}_bucket"), F.col("parts").alias(f"{key}_parts"))
         rows = rows.join(F.broadcast(parts), F.pmod(key, F.lit(_BUCKETS)) == F.col(f"{key}_bucket"), "left")
     by_content = F.coalesce(F.pmod("content", "anchor_parts"), F.lit(0))
-    by_place = F.coalesce(F.pmod(F.xxhash64("doc", "first"), "content_parts"), F.lit(0))
+    by_place = F.coalesce(F.pmod(F.xxhash64("doc", "version", "first"), "content_parts"), F.lit(0))
     return rows.select(
-        "doc", "first", "size", "anchor", "content",
+        "doc", "version", "first", "size", "anchor", "content",
         F.coalesce("anchor_parts", "content_parts").isNotNull().alias("split"),
         (by_content * int(2 / HOT_SHARE) + by_place).alias("part"),
     )
 
 
 def _edge_windows(texts: DataFrame, windows: Windows) -> DataFrame:
-    """(doc, first, window): the hash of every window in the edge stretches of texts."""
+    """(doc, version, first, window): the hash of every window in the edge stretches of texts."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc, packed, edges in zip(rows["doc"], rows["packed"], rows["edges"], strict=True):
+            for doc, version, packed, edges in rows[["doc", "version", "packed", "edges"]].itertuples(index=False):
                 values, _ = windows.symbols([unpacked(packed)])
                 firsts = np.array([x["first"] for x in edges], np.int64)
                 sizes = np.array([x["size"] for x in edges], np.int64)
                 at = np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 hashes = StringHashes(values).of(at, at + windows.length)
-                yield pd.DataFrame({"doc": doc, "first": at, "window": hashes.view(np.int64)})
+                yield pd.DataFrame({"doc": doc, "version": version, "first": at, "window": hashes.view(np.int64)})
 
-    return texts.mapInPandas(find, "doc long, first int, window long")
+    return texts.mapInPandas(find, "doc long, version long, first int, window long")
 
 
 def repeated_windows(docs: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
     """docs' doc (see known_id) and packed text with `repeats`, (first, size) runs of windows that occur elsewhere.
 
     With keep_first a window's earliest occurrence, by doc_id and position, isn't among them. Rows
-    without doc_id come first. `repeats` is null for documents without repeats.
+    without doc_id come first, different texts under one doc_id follow each other, and equal rows
+    have the same place. `repeats` is null for documents without repeats.
     """
-    place = F.struct("doc", "first")
+    texts = _keyed(docs)
+    key = ["doc", "version"]
+    place = F.struct(*key, "first")
     same = Window.partitionBy("anchor", "part", "content")
-    rows = _with_parts(_stretch_rows(docs, windows)).select(
+    rows = _with_parts(_stretch_rows(texts, windows)).select(
         "*",
         F.count(F.lit(1)).over(Window.partitionBy("anchor", "part")).alias("anchors"),
         F.count(F.lit(1)).over(same).alias("copies"),
@@ -225,24 +242,25 @@ def repeated_windows(docs: DataFrame, windows: Windows, keep_first: bool) -> Dat
     edge = F.col("is_first") & (F.col("split") | (F.col("copies") < F.col("anchors")))
     repeated = ~F.col("is_first") if keep_first else F.col("copies") > 1
     stretch = F.struct("first", "size")
-    found = rows.where("split or anchors > 1").select("doc", F.when(repeated, stretch).alias("whole"), F.when(edge, stretch).alias("edge"))
+    found = rows.where("split or anchors > 1").select(*key, F.when(repeated, stretch).alias("whole"), F.when(edge, stretch).alias("edge"))
     found = found.where("whole is not null or edge is not null")
-    found = saved(found.groupBy("doc").agg(F.collect_list("whole").alias("whole"), F.collect_list("edge").alias("edges")), "stretches")
+    # Equal rows find the same stretches: as sets they don't add up.
+    found = saved(found.groupBy(key).agg(F.collect_set("whole").alias("whole"), F.collect_set("edge").alias("edges")), "stretches")
 
-    texts = _compressed(docs).join(found.where("size(edges) > 0").select("doc", "edges"), "doc")
+    with_edges = _compressed(texts).join(found.where("size(edges) > 0").select(*key, "edges"), key)
     equal = Window.partitionBy("window")
-    single = _edge_windows(texts.select("doc", "packed", "edges"), windows)
+    single = _edge_windows(with_edges, windows)
     if keep_first:
-        single = single.select("doc", "first", (F.min(place).over(equal) != place).alias("repeated"))
+        single = single.select(*key, "first", (F.min(place).over(equal) != place).alias("repeated"))
     else:
-        single = single.select("doc", "first", (F.count(F.lit(1)).over(equal) > 1).alias("repeated"))
-    single = single.where("repeated").groupBy("doc").agg(F.collect_list(F.struct("first", F.lit(1).alias("size"))).alias("single"))
-    runs = found.select("doc", "whole").join(single, "doc", "full").select(
-        "doc",
+        single = single.select(*key, "first", (F.count(F.lit(1)).over(equal) > 1).alias("repeated"))
+    single = single.where("repeated").groupBy(key).agg(F.collect_set(F.struct("first", F.lit(1).alias("size"))).alias("single"))
+    runs = found.select(*key, "whole").join(single, key, "full").select(
+        *key,
         F.concat(F.coalesce("whole", F.array().cast("array<struct<first:int,size:int>>")),
                  F.coalesce("single", F.array().cast("array<struct<first:int,size:int>>"))).alias("repeats"),
     )
-    return _compressed(docs).join(runs.where("size(repeats) > 0"), "doc", "left").select("doc", "packed", "repeats")
+    return _compressed(texts).join(runs.where("size(repeats) > 0"), key, "left").select("doc", "packed", "repeats")
 
 
 def covered(n: int, repeats: list | None, length: int) -> np.ndarray:

@@ -59,3 +59,15 @@ def test_rows_that_repeat_an_id_and_rows_without_one(corpus):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in passages) == [(0, 0), (1, 0), (1, 0), (2, 30)]
     assert remove_repeated_passages(corpus([])).count() == 0
     assert remove_repeated_strings(corpus([])).count() == 0
+
+
+@pytest.mark.usefixtures("hot_share")
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_that_share_an_id_or_have_none(corpus, doc_id):
+    shared, own = (" ".join(map(str, range(a, a + 30))) for a in (100, 500))
+    long = " ".join(map(str, range(1000, 1400))) + " " + shared
+    rows = corpus([(doc_id, long), (doc_id, own), (9, shared)])
+    passages = remove_repeated_passages(rows).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in passages) == [(doc_id or 0, 30, 0), (doc_id or 0, 430, 0), (9, 30, 30)]
+    strings = remove_repeated_strings(rows, 100).collect()
+    assert sorted((r["n_bytes"], r["n_removed"]) for r in strings) == sorted([(len(long), len(shared)), (len(own), 0), (len(shared), len(shared))])
