@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from grimoire import rules
@@ -194,3 +195,94 @@ def mechanic_pairs(keywords: DataFrame, cards: DataFrame) -> DataFrame:
     return attach_single_row(both, all_cards).select(
         "mechanic_a", "mechanic_b", "cards_with_a", "cards_with_b", "cards_with_both", lift.alias("lift")
     )
+
+
+def _best_eras(years: list[Row], k: int) -> list[list[Row]]:
+    """The split of years, in order, into k runs with the least total squared deviation from each run's mean."""
+    n = len(years)
+    sums = [[0] * 3]
+    for year in years:
+        sums.append([a + int(year[c]) for a, c in zip(sums[-1], ("cards", "score", "squares"), strict=True)])
+
+    def deviation(start: int, end: int) -> float:
+        cards, score, squares = (b - a for a, b in zip(sums[start], sums[end], strict=True))
+        return (squares * cards - score * score) / cards
+
+    best = {0: (0.0, [])}
+    for era in range(1, k + 1):
+        best = {
+            end: min((best[start][0] + deviation(start, end), [*best[start][1], start]) for start in best if start < end)
+            for end in range(era, n - (k - era) + 1)
+        }
+    cuts = [*best[n][1], n]
+    return [years[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def complexity_eras(design: DataFrame, k: int = 7) -> DataFrame:
+    """The k eras of consecutive first-printing years that differ least within themselves in complexity.
+
+    Cards are summed per year; the best of all splits is then found over that one row per year.
+    """
+    score = F.col("design_complexity_score")
+    years = design.where("first_printing_year is not null").groupBy("first_printing_year").agg(
+        F.count(F.lit(1)).alias("cards"), F.sum(score).alias("score"), F.sum((score * score).cast("decimal(38,0)")).alias("squares")
+    )
+    rows = years.orderBy("first_printing_year").collect()
+    eras = []
+    for number, era in enumerate(_best_eras(rows, min(k, len(rows))) if rows else [], 1):
+        cards, total, squares = (sum(int(x[c]) for x in era) for c in ("cards", "score", "squares"))
+        eras.append((number, era[0][0], era[-1][0], cards, total / cards, (squares * cards - total * total) / cards))
+    return design.sparkSession.createDataFrame(
+        eras, "era int, first_year bigint, last_year bigint, card_count bigint, avg_complexity double, deviation double"
+    )
+
+
+def mechanic_sets(keywords: DataFrame, cards: DataFrame, least_cards: int = 50) -> DataFrame:
+    """Sets of three or more mechanics that at least `least_cards` cards have, and their lift over chance.
+
+    Frequent sets are grown in parallel from the frequent mechanics, so no card's subsets are listed.
+    """
+    baskets = keywords.groupBy("card_id").agg(F.collect_set("keyword").alias("items"))
+    # Half a card below the minimum, so that rounding the share never asks for one card more.
+    share = min(1.0, (least_cards - 0.5) / max(1, baskets.count()))
+    frequent = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= least_cards)
+    all_cards = cards.agg(F.count_distinct("id").alias("all_cards"))
+    single = attach_single_row(frequent.where(F.size("items") == 1), all_cards)
+    shares = single.select(F.col("items")[0].alias("mechanic"), (F.col("freq") / F.col("all_cards")).alias("share"))
+    groups = frequent.where(F.size("items") >= 3).select(F.array_sort("items").alias("mechanics"), F.col("freq").alias("cards_with_all"))
+    chance = groups.withColumn("mechanic", F.explode("mechanics")).join(shares, "mechanic")
+    chance = chance.groupBy("mechanics", "cards_with_all").agg(F.product("share").alias("chance"))
+    lift = F.col("cards_with_all") / F.col("all_cards") / F.col("chance")
+    return attach_single_row(chance, all_cards).select(
+        "mechanics", F.size("mechanics").alias("mechanic_count"), "cards_with_all", lift.alias("lift")
+    )
+
+
+def color_differentiation_trend(mechanics: DataFrame) -> DataFrame:
+    """How far the mechanics of each two colors differ on the mono-colored cards of each release period.
+
+    A mechanic weighs its share of the color's mechanic cards; the distance is what the two mixes don't have in common.
+    """
+    names = F.array(*[F.when(F.col(f"is_{name}"), F.lit(i)) for i, (name, _, _) in enumerate(rules.COLORS)])
+    period = release_period(F.col("first_printing_year")).alias("release_period")
+    mono = mechanics.where("color_category = 'Monocolored'").select(period, F.array_max(names).alias("color"), "mechanic", "card_id")
+    held = mono.distinct().groupBy("release_period", "color", "mechanic").agg(F.count(F.lit(1)).alias("cards"))
+    sizes = mono.groupBy("release_period", "color").agg(F.count_distinct("card_id").alias("size"))
+    totals = held.groupBy("release_period", "color").agg(F.sum("cards").alias("total")).join(sizes, ["release_period", "color"])
+    weights = held.join(totals, ["release_period", "color"]).withColumn("weight", F.col("cards") / F.col("total"))
+
+    def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
+        return df.select("release_period", *[F.col(c).alias(f"{c}_{name}") for c in columns], *(["mechanic"] if "weight" in columns else []))
+
+    pairs = side(totals, "a", "color", "size").join(side(totals, "b", "color", "size"), "release_period").where("color_a < color_b")
+    both = side(weights, "a", "color", "weight").join(side(weights, "b", "color", "weight"), ["release_period", "mechanic"])
+    common = both.where("color_a < color_b").groupBy("release_period", "color_a", "color_b").agg(
+        F.count(F.lit(1)).alias("shared_mechanics"), F.sum(F.least("weight_a", "weight_b")).alias("common")
+    )
+    labels = F.array(*[F.lit(name.capitalize()) for name, _, _ in rules.COLORS])
+    return pairs.join(common, ["release_period", "color_a", "color_b"], "left").select(
+        "release_period", labels[F.col("color_a")].alias("color_a"), labels[F.col("color_b")].alias("color_b"),
+        F.col("size_a").alias("cards_a"), F.col("size_b").alias("cards_b"),
+        F.coalesce("shared_mechanics", F.lit(0)).cast("bigint").alias("shared_mechanics"),
+        (1 - F.coalesce("common", F.lit(0.0))).alias("distance"),
+    )

@@ -6,7 +6,7 @@ coalesce(..., false) because `exists` over nulls is three-valued.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +89,33 @@ def card_reasons(entries: DataFrame) -> DataFrame:
     return reasons.withColumn("kept", F.col("exclusion_reason").isNull())
 
 
+#: The exclusion rules of a card, in the order in which the first one that holds names its reason.
+CARD_RULES = {
+    "funny": is_funny,
+    "nonstandard_layout": has_excluded_layout,
+    "nonstandard_type": has_excluded_type,
+    "not_paper_playable": lambda faces: ~is_paper_legal(faces),
+    "from_unset": is_unset_only,
+}
+
+
+def rule_overlap(entries: DataFrame, card_rules: Mapping[str, Callable[[Column], Column]] = CARD_RULES) -> DataFrame:
+    """card_count for every combination of the rules' results over the current cards, 0 included.
+
+    Every rule counts, not only the first match, so the rows tell what dropping a rule would let in. A rule
+    takes a card's faces; give others to see the effect of changed lists.
+    """
+    current = latest(entries, *[rule(F.col("faces")).alias(name) for name, rule in card_rules.items()])
+    counts = current.groupBy(*card_rules).agg(F.count(F.lit(1)).alias("card_count"))
+    results = [F.explode(F.array(F.lit(False), F.lit(True))).alias(name) for name in card_rules]
+    everything = entries.sparkSession.range(1)
+    for result in results:
+        everything = everything.select("*", result)
+    return everything.join(counts, list(card_rules), "left").select(
+        *card_rules, F.coalesce("card_count", F.lit(0)).cast("bigint").alias("card_count")
+    )
+
+
 def set_exclusion_reason(
     manual: Sequence[str] = rules.MANUALLY_EXCLUDED_SETS,
     denied_types: Sequence[str] = rules.DENIED_SET_TYPES,

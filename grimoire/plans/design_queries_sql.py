@@ -657,6 +657,66 @@ QUERIES["quality_report"] = "SELECT table_name, check_name, violations, violatio
 
 QUERIES["stream_catalog_latest"] = QUERIES["catalog_snapshot_merge"]
 
+QUERIES["ruling_printings"] = """
+WITH rulings AS (
+  SELECT row_number() OVER () AS n, card_key, r.text AS ruling_text,
+    CASE WHEN regexp_full_match(r.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(r.date, '%Y-%m-%d') AS DATE) END AS ruling_date
+  FROM (SELECT card_key, unnest(faces[1].rulings) AS r FROM kept_cards)),
+dated AS (
+  SELECT card_key, code, place, set_date
+  FROM (SELECT card_key, printings[i] AS code, i AS place
+        FROM (SELECT card_key, faces[1].printings AS printings, generate_subscripts(faces[1].printings, 1) AS i FROM kept_cards)) p
+  JOIN (SELECT id, min(release_date) AS set_date FROM core_sets WHERE release_date IS NOT NULL GROUP BY id) s ON s.id = p.code)
+SELECT r.card_key, ruling_date, ruling_text, arg_max(code, (set_date, -place)) AS printing_set,
+  max(set_date) AS printing_date, CAST(ruling_date - max(set_date) AS BIGINT) AS days_since_printing
+FROM rulings r LEFT JOIN dated d ON d.card_key = r.card_key AND d.set_date <= r.ruling_date
+GROUP BY n, r.card_key, ruling_date, ruling_text
+"""
+
+QUERIES["scope_rule_overlap"] = """
+WITH flags AS (SELECT unnest([false, true]) AS f),
+cards AS (SELECT is_funny, has_excluded_layout, has_excluded_type, NOT is_paper_legal AS unplayable, is_unset_only FROM card_scope)
+SELECT a.f AS funny, b.f AS nonstandard_layout, c.f AS nonstandard_type, d.f AS not_paper_playable, e.f AS from_unset,
+  (SELECT count(*) FROM cards WHERE is_funny = a.f AND has_excluded_layout = b.f AND has_excluded_type = c.f
+     AND unplayable = d.f AND is_unset_only = e.f) AS card_count
+FROM flags a, flags b, flags c, flags d, flags e
+"""
+
+QUERIES["rules_text_search"] = r"""
+WITH texts AS (
+  SELECT card_key, regexp_extract_all(lower(array_to_string(list_transform(faces, lambda f: coalesce(f.text, '')), chr(10))),
+    '[\p{L}\p{Nd}]+') AS words FROM kept_cards),
+sizes AS (SELECT count(*) AS cards, avg(len(words)) AS mean_length FROM texts),
+held AS (SELECT word, card_key, len(words) AS length, count(*) AS times
+         FROM (SELECT card_key, words, unnest(words) AS word FROM texts) GROUP BY ALL),
+rarity AS (SELECT word, ln(1 + (cards - count(*) + 0.5) / (count(*) + 0.5)) AS weight FROM held, sizes GROUP BY word, cards),
+asked AS (SELECT DISTINCT keyword AS query, unnest(regexp_extract_all(lower(keyword), '[\p{L}\p{Nd}]+')) AS word FROM core_keywords),
+scores AS (SELECT query, card_key, sum(weight * 2.2 * times / (times + 1.2 * (0.25 + 0.75 * length / mean_length))) AS score
+           FROM asked JOIN held USING (word) JOIN rarity USING (word), sizes GROUP BY query, card_key)
+SELECT query, CAST(row_number() OVER best AS INTEGER) AS rank, card_key, score FROM scores
+WINDOW best AS (PARTITION BY query ORDER BY round(score, 6) DESC, card_key) QUALIFY rank <= 10
+"""
+
+QUERIES["color_differentiation_trend"] = f"""
+WITH mono AS (
+  SELECT DISTINCT {_period('first_printing_year')} AS release_period, mechanic, card_id,
+    CASE WHEN is_white THEN 1 WHEN is_blue THEN 2 WHEN is_black THEN 3 WHEN is_red THEN 4 ELSE 5 END AS color
+  FROM v_color_mechanics WHERE color_category = 'Monocolored'),
+held AS (SELECT release_period, color, mechanic, count(*) AS n FROM mono GROUP BY ALL),
+colors AS (SELECT release_period, color, count(DISTINCT card_id) AS cards, count(*) AS total FROM mono GROUP BY ALL),
+pairs AS (SELECT a.release_period, a.color AS a, b.color AS b, a.cards AS cards_a, b.cards AS cards_b, a.total AS total_a, b.total AS total_b
+          FROM colors a JOIN colors b ON a.release_period = b.release_period AND a.color < b.color),
+mixes AS (SELECT p.*, m.mechanic,
+    coalesce((SELECT n FROM held h WHERE h.release_period = p.release_period AND h.color = p.a AND h.mechanic = m.mechanic), 0) AS n_a,
+    coalesce((SELECT n FROM held h WHERE h.release_period = p.release_period AND h.color = p.b AND h.mechanic = m.mechanic), 0) AS n_b
+  FROM pairs p, (SELECT DISTINCT mechanic FROM held) m)
+SELECT release_period, ['White', 'Blue', 'Black', 'Red', 'Green'][a] AS color_a, ['White', 'Blue', 'Black', 'Red', 'Green'][b] AS color_b,
+  cards_a, cards_b, count(*) FILTER (WHERE n_a > 0 AND n_b > 0) AS shared_mechanics,
+  sum(abs(n_a / total_a - n_b / total_b)) / 2 AS distance
+FROM mixes GROUP BY release_period, a, b, cards_a, cards_b
+"""
+
 _NAME = re.compile(r"\b([a-z_0-9]+)\b")
 
 
@@ -682,4 +742,5 @@ def duckdb_sql(name: str) -> str:
     if not needed:
         return final
     ctes = ",\n".join(f"{rel} AS ({RELATIONS[rel]})" for rel in needed)
-    return f"WITH {ctes}\n{final}"
+    own = final.strip()
+    return f"WITH {ctes},\n{own[5:]}" if own.startswith("WITH ") else f"WITH {ctes}\n{final}"
