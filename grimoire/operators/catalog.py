@@ -173,6 +173,11 @@ def _parse(ddl: str) -> list[StructField]:
     return list(StructType.fromDDL(ddl).fields)
 
 
+def stored_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The current entries of every batch in the catalog at `folder`; a card key may have one in several."""
+    return _stored(spark, folder)[0]
+
+
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog at `folder`: one row per card_key with its current entry and version_count."""
     entries, versions = _stored(spark, folder)

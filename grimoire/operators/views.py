@@ -127,13 +127,18 @@ PROFILE_MEANS = (
 )
 
 
-def v_set_design_profile(core_cards: DataFrame, design: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per in-scope set with cards: means of design features and type and color shares.
+PROFILE_SUMS = (
+    "cards",
+    *[f"{column}_{part}" for _, column in PROFILE_MEANS for part in ("sum", "known")],
+    *[flag for _, flag in PROFILE_SHARES],
+)
+
+
+def set_card_sums(core_cards: DataFrame, design: DataFrame) -> DataFrame:
+    """(card_id, set_id) of every printing with PROFILE_SUMS, what the card id adds to the set's profile.
 
     Every printing counts each design row of its card id. Names without Latin letters share an empty
     id, so design rows are summed per id first: a printing then meets one row, not all of them.
-    Card-set pairs are aggregated per set before touching the set dimension, so the hot sets
-    that hold many cards are combined map-side.
     """
     per_card = design.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("cards"),
@@ -141,11 +146,16 @@ def v_set_design_profile(core_cards: DataFrame, design: DataFrame, sets: DataFra
         *[F.count(column).alias(f"{column}_known") for _, column in PROFILE_MEANS],
         *[F.count_if(F.col(flag)).alias(flag) for _, flag in PROFILE_SHARES],
     )
-    pairs = set_card_map(core_cards).join(per_card, "card_id")
-    per_set = pairs.groupBy("set_id").agg(
-        F.sum("cards").alias("paper_constructed_cards_in_set"),
-        *[(F.sum(f"{c}_sum") / F.nullif(F.sum(f"{c}_known"), F.lit(0))).alias(name) for name, c in PROFILE_MEANS],
-        *[(F.sum(flag) / F.sum("cards")).alias(name) for name, flag in PROFILE_SHARES],
+    return set_card_map(core_cards).join(per_card, "card_id").select("card_id", "set_id", *PROFILE_SUMS)
+
+
+def set_profile_of_sums(totals: DataFrame, sets: DataFrame) -> DataFrame:
+    """The design profile of in-scope sets from the total of PROFILE_SUMS of each set_id."""
+    per_set = totals.select(
+        "set_id",
+        F.col("cards").alias("paper_constructed_cards_in_set"),
+        *[(F.col(f"{c}_sum") / F.nullif(F.col(f"{c}_known"), F.lit(0))).alias(name) for name, c in PROFILE_MEANS],
+        *[(F.col(flag) / F.col("cards")).alias(name) for name, flag in PROFILE_SHARES],
     )
     dims = sets.select(
         F.col("id").alias("set_id"),
@@ -155,8 +165,7 @@ def v_set_design_profile(core_cards: DataFrame, design: DataFrame, sets: DataFra
         F.col("type").alias("set_type"),
         F.col("total_cards").alias("all_cards_in_set"),
     )
-    joined = lookup_join(per_set, dims, "set_id")
-    return joined.select(
+    return lookup_join(per_set, dims, "set_id").select(
         "set_id",
         "set_name",
         "release_date",
@@ -169,6 +178,16 @@ def v_set_design_profile(core_cards: DataFrame, design: DataFrame, sets: DataFra
     )
 
 
+def v_set_design_profile(core_cards: DataFrame, design: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per in-scope set with cards: means of design features and type and color shares.
+
+    Card-set pairs are aggregated per set before touching the set dimension, so the hot sets
+    that hold many cards are combined map-side.
+    """
+    totals = set_card_sums(core_cards, design).groupBy("set_id").agg(*[F.sum(c).alias(c) for c in PROFILE_SUMS])
+    return set_profile_of_sums(totals, sets)
+
+
 def release_periods(design: DataFrame) -> DataFrame:
     years = design.select("first_printing_year").distinct()
     return years.select("first_printing_year", release_period(F.col("first_printing_year")).alias("release_period"))

@@ -717,6 +717,16 @@ SELECT release_period, ['White', 'Blue', 'Black', 'Red', 'Green'][a] AS color_a,
 FROM mixes GROUP BY release_period, a, b, cards_a, cards_b
 """
 
+QUERIES["stream_delivery_sessions"] = """
+SELECT archive_name, min(landed_at) AS delivery_start, max(landed_at) AS delivery_end,
+  count(*) AS entry_count, count(DISTINCT card_key) AS distinct_keys
+FROM (SELECT *, sum(starts) OVER (PARTITION BY archive_name ORDER BY landed_at RANGE UNBOUNDED PRECEDING) AS delivery
+      FROM (SELECT archive_name, landed_at, card_key,
+              CASE WHEN landed_at - lag(landed_at) OVER (PARTITION BY archive_name ORDER BY landed_at) < INTERVAL 24 HOURS
+                   THEN 0 ELSE 1 END AS starts FROM card_entries))
+GROUP BY archive_name, delivery
+"""
+
 _NAME = re.compile(r"\b([a-z_0-9]+)\b")
 
 

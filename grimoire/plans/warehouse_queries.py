@@ -8,6 +8,7 @@ folder (spark.checkpoint.dir), so they never touch their inputs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from grimoire.plans import incremental, jobs
 from grimoire.plans.warehouse import Warehouse
 from grimoire.session import ensure_checkpoint_dir, run_folder
 from grimoire.sources import archives, layers, tables
-from grimoire.streaming import catalog_stream
+from grimoire.streaming import catalog_stream, deliveries, set_profile
 
 
 PREVIEW_SCHEMA = T.StructType(
@@ -233,6 +234,23 @@ def stream_landing_volume(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_stream.landing_volume(spark, f"{root}/parts")
 
 
+def stream_set_design_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The set profile kept by a stream over all landing folders."""
+    root = _prepare(spark, "profile-stream")
+    rows = reduce(DataFrame.unionByName, [_landed_stream(spark, folder, name, schemas.CARD_ENTRIES) for name in LANDING_FOLDERS])
+    sets = tables.set_entries(spark, folder)
+    set_profile.start_set_profile_stream(rows, sets, f"{root}/profile", f"{root}/checkpoint").awaitTermination()
+    return set_profile.read_set_profile(spark, sets, f"{root}/profile")
+
+
+def stream_delivery_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archive's deliveries, found by a stream over the landed entries."""
+    root = _prepare(spark, "delivery-stream")
+    rows = _landed_stream(spark, folder, "card_entries", schemas.CARD_ENTRIES)
+    deliveries.start_delivery_stream(rows, f"{root}/deliveries", f"{root}/checkpoint").awaitTermination()
+    return deliveries.read_deliveries(spark, f"{root}/deliveries")
+
+
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = _prepare(spark, "archive-stream")
     q = catalog_stream.start_archive_ingest_stream(
