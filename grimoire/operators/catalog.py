@@ -73,7 +73,7 @@ def change_log(entries: DataFrame) -> DataFrame:
     fields = F.array(*[F.struct(F.lit(n).alias("field"), content_digest(v=faces.getField(n)).alias("digest")) for n in names])
     versions = entries.select(
         "card_key", "data_date", "landed_at", "archive_name", row_digest().alias("row_digest"),
-        F.coalesce(F.size("faces"), F.lit(0)).alias("n"), fields.alias("fields"),
+        F.coalesce(F.array_size("faces"), F.lit(0)).alias("n"), fields.alias("fields"),
     ).dropDuplicates(["card_key", "row_digest"])
     order = Window.partitionBy("card_key").orderBy(F.col("data_date").asc_nulls_first(), "landed_at", "archive_name")
     before = {f"previous_{c}": F.lag(c).over(order) for c in ("archive_name", "n", "fields")}

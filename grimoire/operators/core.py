@@ -33,7 +33,7 @@ def variable_cost(mana_cost: Column) -> Column:
 def color_flag_columns(colors: Column) -> list[Column]:
     """is_colorless plus one flag per color from a color list; a null list is colorless."""
     flags = [F.coalesce(F.array_contains(colors, sym), F.lit(False)).alias(f"is_{name}") for name, sym, _ in rules.COLORS]
-    colorless = F.coalesce(F.size(colors) == 0, F.lit(True)).alias("is_colorless")
+    colorless = F.coalesce(F.array_size(colors) == 0, F.lit(True)).alias("is_colorless")
     return [colorless, *flags]
 
 
@@ -112,7 +112,7 @@ def keyword_rollup(keywords: DataFrame) -> DataFrame:
 def legality_columns(legalities: Column) -> list[Column]:
     playable = list(rules.PLAYABLE_STATUSES)
     count = F.coalesce(
-        F.size(F.filter(F.map_values(legalities), lambda v: v.isin(playable))), F.lit(0)
+        F.array_size(F.filter(F.map_values(legalities), lambda v: v.isin(playable))), F.lit(0)
     ).cast("bigint")
     flags = [
         F.coalesce(F.try_element_at(legalities, F.lit(fmt)).isin(playable), F.lit(False)).alias(f"is_legal_{fmt}")
@@ -123,8 +123,8 @@ def legality_columns(legalities: Column) -> list[Column]:
 
 def collection_size_columns() -> list[Column]:
     return [
-        F.coalesce(F.size("rulings"), F.lit(0)).cast("bigint").alias("rulings_count"),
-        F.coalesce(F.size("printings"), F.lit(0)).cast("bigint").alias("printings_count"),
+        F.coalesce(F.array_size("rulings"), F.lit(0)).cast("bigint").alias("rulings_count"),
+        F.coalesce(F.array_size("printings"), F.lit(0)).cast("bigint").alias("printings_count"),
     ]
 
 
@@ -134,16 +134,18 @@ def dated_sets(sets: DataFrame) -> DataFrame:
 
 
 def first_printings(cards: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per distinct list of printings: the earliest dated in-scope printing; earlier array position wins a tie.
+    """Per card id and list of printings: the earliest dated in-scope printing; earlier array position wins a tie.
 
     Printings are exploded with their position and looked up in the dated set dimension; the
     winner per row is the minimum of (date, position, code).
     """
-    printed = cards.select("printings").distinct().select("printings", F.posexplode("printings").alias("pos", "set_code"))
-    matched = lookup_join(printed, dated_sets(sets), F.col("set_code") == F.col("id"))
-    return matched.groupBy("printings").agg(
+    printed = cards.select("id", "printings").distinct().select("id", "printings", F.posexplode("printings").alias("pos", "set_code"))
+    dates = dated_sets(sets).withColumnRenamed("id", "set_code")
+    matched = lookup_join(printed, dates, "set_code")
+    return matched.groupBy("id", "printings").agg(
         F.min(F.struct(F.col("set_date"), F.col("pos"), F.col("set_code"))).alias("best")
     ).select(
+        "id",
         "printings",
         F.col("best.set_code").alias("first_printing_set"),
         F.col("best.set_date").alias("first_printing_date"),
@@ -169,7 +171,7 @@ def core_cards(
         .drop("card_id")
         .join(keywords_by_id, stg_cards["id"] == keywords_by_id["card_id"], "left")
         .drop("card_id")
-        .join(printed, "printings", "left")
+        .join(printed, ["id", "printings"], "left")  # many cards share a list; ids spread them
     )
     out = joined.select(
         "*",

@@ -7,6 +7,7 @@ coalesce(..., false) because `exists` over nulls is three-valued.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,53 +67,66 @@ def is_unset_only(faces: Column, unsets: Sequence[str] = rules.UNSET_CODES) -> C
     )
 
 
-def card_exclusion_reason(faces: Column) -> Column:
+@dataclass(frozen=True)
+class ScopeLists:
+    """The lists behind the exclusion rules; give others to try another scope."""
+
+    layouts: Sequence[str] = rules.DENIED_LAYOUTS
+    supertypes: Sequence[str] = rules.DENIED_SUPERTYPES
+    types: Sequence[str] = rules.DENIED_TYPES
+    subtypes: Sequence[str] = rules.DENIED_SUBTYPES
+    formats: Sequence[str] = rules.PAPER_FORMATS
+    statuses: Sequence[str] = rules.PLAYABLE_STATUSES
+    unsets: Sequence[str] = rules.UNSET_CODES
+    manual_sets: Sequence[str] = rules.MANUALLY_EXCLUDED_SETS
+    set_types: Sequence[str] = rules.DENIED_SET_TYPES
+
+
+DEFAULT_LISTS = ScopeLists()
+
+
+def card_rules(lists: ScopeLists = DEFAULT_LISTS) -> dict[str, Callable[[Column], Column]]:
+    """The exclusion rules over a card's faces, in the order in which the first one that holds names the reason."""
+    return {
+        "funny": is_funny,
+        "nonstandard_layout": lambda faces: has_excluded_layout(faces, lists.layouts),
+        "nonstandard_type": lambda faces: has_excluded_type(faces, lists.supertypes, lists.types, lists.subtypes),
+        "not_paper_playable": lambda faces: ~is_paper_legal(faces, lists.formats, lists.statuses),
+        "from_unset": lambda faces: is_unset_only(faces, lists.unsets),
+    }
+
+
+def card_exclusion_reason(faces: Column, lists: ScopeLists = DEFAULT_LISTS) -> Column:
     """First matching exclusion reason of a card, null when it is in scope."""
-    return (
-        F.when(is_funny(faces), F.lit("funny"))
-        .when(has_excluded_layout(faces), F.lit("nonstandard_layout"))
-        .when(has_excluded_type(faces), F.lit("nonstandard_type"))
-        .when(~is_paper_legal(faces), F.lit("not_paper_playable"))
-        .when(is_unset_only(faces), F.lit("from_unset"))
-    )
+    return F.coalesce(*[F.when(rule(faces), F.lit(reason)) for reason, rule in card_rules(lists).items()])
 
 
-def classify_cards(catalog: DataFrame) -> DataFrame:
+def classify_cards(catalog: DataFrame, lists: ScopeLists = DEFAULT_LISTS) -> DataFrame:
     """Current catalog rows with `exclusion_reason` and `kept`, all other columns kept."""
-    classified = catalog.select("*", card_exclusion_reason(F.col("faces")).alias("exclusion_reason"))
+    classified = catalog.select("*", card_exclusion_reason(F.col("faces"), lists).alias("exclusion_reason"))
     return classified.withColumn("kept", F.col("exclusion_reason").isNull())
 
 
-def card_reasons(entries: DataFrame) -> DataFrame:
+def card_reasons(entries: DataFrame, lists: ScopeLists = DEFAULT_LISTS) -> DataFrame:
     """card_key, exclusion_reason and kept of every current card; only reasons are merged."""
-    reasons = latest(entries, card_exclusion_reason(F.col("faces")).alias("exclusion_reason"))
+    reasons = latest(entries, card_exclusion_reason(F.col("faces"), lists).alias("exclusion_reason"))
     return reasons.withColumn("kept", F.col("exclusion_reason").isNull())
 
 
-#: The exclusion rules of a card, in the order in which the first one that holds names its reason.
-CARD_RULES = {
-    "funny": is_funny,
-    "nonstandard_layout": has_excluded_layout,
-    "nonstandard_type": has_excluded_type,
-    "not_paper_playable": lambda faces: ~is_paper_legal(faces),
-    "from_unset": is_unset_only,
-}
-
-
-def rule_overlap(entries: DataFrame, card_rules: Mapping[str, Callable[[Column], Column]] = CARD_RULES) -> DataFrame:
+def rule_overlap(entries: DataFrame, by_name: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """card_count for every combination of the rules' results over the current cards, 0 included.
 
-    Every rule counts, not only the first match, so the rows tell what dropping a rule would let in. A rule
-    takes a card's faces; give others to see the effect of changed lists.
+    Every rule counts, not only the first match, so the rows tell what dropping a rule would let in. Rules
+    take a card's faces; the default is `card_rules()`.
     """
-    current = latest(entries, *[rule(F.col("faces")).alias(name) for name, rule in card_rules.items()])
-    counts = current.groupBy(*card_rules).agg(F.count(F.lit(1)).alias("card_count"))
-    results = [F.explode(F.array(F.lit(False), F.lit(True))).alias(name) for name in card_rules]
+    by_name = card_rules() if by_name is None else by_name
+    current = latest(entries, *[rule(F.col("faces")).alias(name) for name, rule in by_name.items()])
+    counts = current.groupBy(*by_name).agg(F.count(F.lit(1)).alias("card_count"))
     everything = entries.sparkSession.range(1)
-    for result in results:
-        everything = everything.select("*", result)
-    return everything.join(counts, list(card_rules), "left").select(
-        *card_rules, F.coalesce("card_count", F.lit(0)).cast("bigint").alias("card_count")
+    for name in by_name:
+        everything = everything.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias(name))
+    return everything.join(counts, list(by_name), "left").select(
+        *by_name, F.coalesce("card_count", F.lit(0)).cast("bigint").alias("card_count")
     )
 
 
@@ -132,9 +146,9 @@ def set_exclusion_reason(
     )
 
 
-def classify_sets(sets: DataFrame) -> DataFrame:
+def classify_sets(sets: DataFrame, lists: ScopeLists = DEFAULT_LISTS) -> DataFrame:
     """Distinct set records with `exclusion_reason` and `kept`."""
-    reason = set_exclusion_reason()
+    reason = set_exclusion_reason(lists.manual_sets, lists.set_types, lists.unsets)
     return sets.distinct().select("*", reason.alias("exclusion_reason"), reason.isNull().alias("kept"))
 
 
@@ -142,7 +156,9 @@ def _rule_list(values: Sequence[str]) -> Column:
     return F.array_sort(F.array(*[F.lit(v) for v in values])) if values else F.array().cast("array<string>")
 
 
-def filter_audit(classified_cards: DataFrame, classified_sets: DataFrame, with_rules: bool = True) -> DataFrame:
+def filter_audit(
+    classified_cards: DataFrame, classified_sets: DataFrame, with_rules: bool = True, lists: ScopeLists = DEFAULT_LISTS
+) -> DataFrame:
     """Record counts per entity and outcome (zeros included), with the rule list behind each.
 
     Reason counts plus kept add up to total. Counting is one global aggregate per entity.
@@ -156,15 +172,15 @@ def filter_audit(classified_cards: DataFrame, classified_sets: DataFrame, with_r
         stacked = ", ".join(f"'{o}', `{o}`" for o in outcomes)
         return df.agg(*aggs).selectExpr(f"stack({len(outcomes)}, {stacked}) as (outcome, record_count)")
 
-    card_rules = {
-        "nonstandard_layout": rules.DENIED_LAYOUTS,
-        "nonstandard_type": rules.DENIED_SUPERTYPES + rules.DENIED_TYPES + rules.DENIED_SUBTYPES,
-        "not_paper_playable": rules.PAPER_FORMATS,
-        "from_unset": rules.UNSET_CODES,
+    card_lists = {
+        "nonstandard_layout": lists.layouts,
+        "nonstandard_type": (*lists.supertypes, *lists.types, *lists.subtypes),
+        "not_paper_playable": lists.formats,
+        "from_unset": lists.unsets,
     }
-    set_rules = {
-        "manually_excluded": rules.MANUALLY_EXCLUDED_SETS,
-        "not_paper_playable": tuple(sorted(set(rules.UNSET_CODES) | set(rules.MANUALLY_EXCLUDED_SETS))),
+    set_lists = {
+        "manually_excluded": lists.manual_sets,
+        "not_paper_playable": (*lists.unsets, *lists.manual_sets),
     }
 
     def rule_col(mapping: dict) -> Column:
@@ -174,25 +190,19 @@ def filter_audit(classified_cards: DataFrame, classified_sets: DataFrame, with_r
         return expr.otherwise(_rule_list(()))
 
     cards = counts(classified_cards, card_outcomes).select(
-        F.lit("cards").alias("entity"), "outcome", F.col("record_count").cast("bigint"), rule_col(card_rules).alias("rules")
+        F.lit("cards").alias("entity"), "outcome", F.col("record_count").cast("bigint"), rule_col(card_lists).alias("rules")
     )
     sets = counts(classified_sets, set_outcomes).select(
-        F.lit("sets").alias("entity"), "outcome", F.col("record_count").cast("bigint"), rule_col(set_rules).alias("rules")
+        F.lit("sets").alias("entity"), "outcome", F.col("record_count").cast("bigint"), rule_col(set_lists).alias("rules")
     )
     out = cards.unionByName(sets)
     return out if with_rules else out.drop("rules")
 
 
-def audit_document(audit: DataFrame) -> DataFrame:
+def audit_document(audit: DataFrame, lists: ScopeLists = DEFAULT_LISTS) -> DataFrame:
     """The filter audit as one JSON-ready row: counts per entity and outcome, and the five lists of
     layouts, supertypes, types, subtypes and set codes behind them."""
-    lists = {
-        "layouts": rules.DENIED_LAYOUTS,
-        "supertypes": rules.DENIED_SUPERTYPES,
-        "types": rules.DENIED_TYPES,
-        "subtypes": rules.DENIED_SUBTYPES,
-        "unsets": rules.UNSET_CODES,
-    }
+    names = ("layouts", "supertypes", "types", "subtypes", "unsets")
     return audit.agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col("entity") == "cards", F.struct("outcome", "record_count")))
@@ -200,5 +210,5 @@ def audit_document(audit: DataFrame) -> DataFrame:
         F.map_from_entries(
             F.collect_list(F.when(F.col("entity") == "sets", F.struct("outcome", "record_count")))
         ).alias("sets"),
-        F.struct(*[_rule_list(values).alias(name) for name, values in lists.items()]).alias("rules"),
+        F.struct(*[_rule_list(getattr(lists, name)).alias(name) for name in names]).alias("rules"),
     )

@@ -9,7 +9,7 @@ records and small JSON/CSV reports, so each stage can be rerun or restarted on i
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,7 +53,8 @@ def ingest_archives(spark: SparkSession, blobs: DataFrame, checksums: DataFrame,
 
 # Scope filter -----------------------------------------------------------------------------------
 def scope_filter_catalog(
-    spark: SparkSession, entries: DataFrame, set_records: DataFrame, out_folder: str
+    spark: SparkSession, entries: DataFrame, set_records: DataFrame, out_folder: str,
+    lists: scope.ScopeLists = scope.DEFAULT_LISTS,
 ) -> DataFrame:
     """Merge the catalog, classify cards and sets, write kept records and the audit.
 
@@ -61,14 +62,14 @@ def scope_filter_catalog(
     JSON document. Returns (entity, outcome, record_count).
     """
     current = catalog.current_catalog(entries)
-    cards = scope.classify_cards(current).checkpoint(eager=True)
-    sets = scope.classify_sets(set_records).checkpoint(eager=True)
+    cards = scope.classify_cards(current, lists).checkpoint(eager=True)
+    sets = scope.classify_sets(set_records, lists).checkpoint(eager=True)
     layers.write_json_records(cards.where(F.col("kept")).select("card_key", "faces"), _sub(out_folder, "cards"))
     layers.write_json_records(
         sets.where(F.col("kept")).select(*schemas.columns(schemas.SET_RECORD)), _sub(out_folder, "sets")
     )
-    audit = scope.filter_audit(cards, sets)
-    scope.audit_document(audit).coalesce(1).write.mode("overwrite").json(_sub(out_folder, "audit"))
+    audit = scope.filter_audit(cards, sets, lists=lists)
+    scope.audit_document(audit, lists).coalesce(1).write.mode("overwrite").json(_sub(out_folder, "audit"))
     return audit.select("entity", "outcome", "record_count")
 
 
@@ -245,21 +246,23 @@ class ReportViews(dict):
         return self[name]
 
 
-def run_design_reports(spark: SparkSession, core_folder: str, out_folder: str) -> DataFrame:
-    """Answer the design questions from the core tables; one CSV per report plus a run log.
+def run_design_reports(
+    spark: SparkSession, core_folder: str, out_folder: str, report_list: Sequence[tuple[str, ReportFn]] | None = None
+) -> DataFrame:
+    """Answer the design questions from the core tables; one CSV per report, in its row order, plus a run log.
 
-    A report that fails is logged with its error and the others still run. Returns the log.
+    Reports are functions of the semantic views by name; the default is DESIGN_REPORTS. A report that fails is logged with its error and the others still run. Returns the log.
     """
     views = ReportViews(read_core_layer(spark, core_folder), _sub(out_folder, "views"))
     log, outputs = [], []
-    for name, fn in DESIGN_REPORTS:
+    for name, fn in DESIGN_REPORTS if report_list is None else report_list:
         written = layers.table_path(_sub(out_folder, "results"), name)
         try:
             result = fn(views)
             obs = Observation(f"rows_{name}")
-            result.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").option(
-                "header", "true"
-            ).options(**layers.CSV_OPTIONS).csv(written)
+            placed = result.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn("_place", F.monotonically_increasing_id())
+            one_file = placed.coalesce(1).sortWithinPartitions("_place").drop("_place")
+            one_file.write.mode("overwrite").option("header", "true").options(**layers.CSV_OPTIONS).csv(written)
             log.append((name, True, int(obs.get["rows"]), list(result.columns), None))
             outputs.append((name, written))
         except Exception as exc:  # a failing report is logged and the run continues
@@ -296,7 +299,8 @@ def _input_digest(*inputs: DataFrame) -> str:
     """Changes when rows of the landed tables do; archives count by path, time and length."""
     parts = []
     for df in inputs:
-        plain = [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType) and f.name != "content"]
+        columns = [f for f in df.schema.fields if f.name != "content"]
+        plain = [F.col(f.name) if isinstance(f.dataType, T.AtomicType) else F.to_json(f.name) for f in columns]
         parts += df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*plain)), F.sum(F.xxhash64(*plain) % 1_000_003)).first()
     return "-".join(map(str, parts))
 

@@ -59,7 +59,7 @@ def read_cards_json(spark: SparkSession, folder: str) -> DataFrame:
     return cards.select(
         "path",
         "card_key",
-        F.coalesce(F.size("faces"), F.lit(0)).cast("bigint").alias("face_count"),
+        F.coalesce(F.array_size("faces"), F.lit(0)).cast("bigint").alias("face_count"),
         first.getField("name").alias("face0_name"),
         first.getField("printings").alias("face0_printings"),
     )
@@ -94,7 +94,7 @@ def write_filtered_json(spark: SparkSession, folder: str) -> DataFrame:
     cards = jobs.read_kept_cards(spark, out)
     return cards.select(
         "card_key",
-        F.coalesce(F.size("faces"), F.lit(0)).cast("bigint").alias("face_count"),
+        F.coalesce(F.array_size("faces"), F.lit(0)).cast("bigint").alias("face_count"),
         F.get(F.col("faces"), 0).getField("printings").alias("face0_printings"),
     )
 

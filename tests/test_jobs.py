@@ -1,8 +1,12 @@
 """Warehouse jobs end to end: written layers, gates, publishing and restartable refresh."""
 
+import csv
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from grimoire import schemas
 from grimoire.operators import quality
 from grimoire.plans import jobs
@@ -48,7 +52,12 @@ def test_layers_round_trip_and_refresh(spark, tiny, scratch_dir):
     first = jobs.publish_semantic_layer(spark, f"{root}/core").collect()
     again = jobs.publish_semantic_layer(spark, f"{root}/core").collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert spark.table("analytics.v_card_design_features").count() == wh.design.count()
+    views = {"v_card_design_features": wh.design, "v_creature_design_features": wh.creatures,
+             "v_color_mechanics": wh.mechanics, "v_set_design_profile": wh.set_profile}
+    for name, view in views.items():
+        published = spark.table(f"analytics.{name}")
+        assert published.columns == view.columns
+        assert sorted(spark_rows(published), key=repr) == sorted(spark_rows(view), key=repr), name
     periods = spark.sql(
         "SELECT analytics.release_period(1995), analytics.release_period_order(2020), analytics.release_period(NULL)"
     ).first()
@@ -87,6 +96,24 @@ def test_failing_report_and_failing_gate_are_recorded(spark, tiny, scratch_dir,
     assert log["q4_mechanic_frequency"]["success"]
 
 
+def test_own_reports_keep_their_row_order(spark, tiny, scratch_dir):
+    _, _, entries, set_records = landed(spark, tiny)
+    layers.write_parquet_layer(spark, dict(Warehouse(entries, set_records).core), f"{scratch_dir}/core/tables")
+    own = [("names", lambda v: v["v_card_design_features"].repartition(7).select("card_name").orderBy(F.desc("card_name")))]
+    log = jobs.run_design_reports(spark, f"{scratch_dir}/core", f"{scratch_dir}/out", own).collect()
+    assert [(r["report_name"], r["success"]) for r in log] == [("names", True)]
+    [file] = glob.glob(f"{scratch_dir}/out/results/names/part-*.csv")
+    with open(file, newline="") as lines:
+        names = [row[0] for row in csv.reader(lines)][1:]
+    assert len(names) == log[0]["row_count"] > 50 and names == sorted(names, reverse=True)
+
+
+def test_changed_faces_are_new_input(spark, tiny):
+    entries = tables.card_entries(spark, tiny)
+    emptied = entries.withColumn("faces", F.filter("faces", lambda _: F.lit(False)))
+    assert jobs._input_digest(entries) == jobs._input_digest(entries.repartition(3)) != jobs._input_digest(emptied)
+
+
 def test_missing_tables_are_listed_together(spark, scratch_dir):
     with pytest.raises(layers.MissingTablesError) as err:
         layers.read_parquet_layer(spark, f"{scratch_dir}/nothing", schemas.STAGING)

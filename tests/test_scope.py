@@ -1,9 +1,10 @@
 """Scope rules on made-up cards and sets with the edge cases of the rules."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cards import entries_df, entry, face, playable_face, sets_df
-from grimoire.operators import catalog, scope
+from grimoire.operators import catalog, core, scope
 
 
 def classify(spark, rows):
@@ -74,3 +75,27 @@ def test_audit_adds_up(spark, data_root, folder_name):
     for entity in ("cards", "sets"):
         counts = {r["outcome"]: r["record_count"] for r in audit if r["entity"] == entity}
         assert sum(v for k, v in counts.items() if k != "total") == counts["total"]
+
+
+def test_own_lists_change_scope_and_audit(spark):
+    rows = [entry("Saga", [playable_face(layout="Saga")]), entry("Token", [playable_face(layout="token")])]
+    lists = scope.ScopeLists(layouts=["saga"], manual_sets=["AAA"])
+    cards = scope.classify_cards(catalog.current_catalog(entries_df(spark, rows)), lists)
+    assert {r["card_key"]: r["exclusion_reason"] for r in cards.collect()} == {"Saga": "nonstandard_layout", "Token": None}
+    sets = scope.classify_sets(sets_df(spark, [("AAA", None, "A", None, None, "core", 1, None)]), lists)
+    audit = {(r["entity"], r["outcome"]): (r["record_count"], r["rules"]) for r in scope.filter_audit(cards, sets, lists=lists).collect()}
+    assert audit["cards", "nonstandard_layout"] == (1, ["saga"])
+    assert audit["sets", "manually_excluded"] == (1, ["AAA"])
+
+
+def test_missing_lists_count_the_same_without_ansi_mode(spark):
+    face = playable_face(colors=None, printings=None, rulings=None, legalities=None)
+    faces = entries_df(spark, [entry("Bare", [face])]).select(F.explode("faces").alias("f")).select("f.*")
+    columns = [*core.color_flag_columns(F.col("colors"))[:1], core.legality_columns(F.col("legalities"))[0], *core.collection_size_columns()]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert tuple(faces.select(*columns).first()) == (True, 0, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
