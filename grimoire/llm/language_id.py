@@ -14,7 +14,6 @@ labeled. Repeated rows get equal predictions.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ from grimoire.llm.tables import documents, drawn
 
 UNKNOWN = "und"
 _BITS = 18
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(x if x >= 128 or chr(x).isalpha() else 32 for x in range(256))
 _BYTES_AT_ONCE = 6_000_000
 
@@ -187,7 +185,7 @@ def predicted_language(docs: DataFrame, model: LanguageModel | None) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            rows = [i for i, x in enumerate(texts) if x and shared.value and _LETTER.search(x)]
+            rows = [i for i, x in enumerate(texts) if x and shared.value and any(map(str.isalpha, x))]
             for some in _slices(rows, texts):
                 best, score = shared.value.predict([texts.iat[i] for i in some])
                 names[some], scores[some] = np.array(shared.value.languages, object)[best], score

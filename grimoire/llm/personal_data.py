@@ -31,7 +31,8 @@ KINDS = ("email", "ip", "card", "phone")
 MOST_GROUPS = 7
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Starts only where digits do and never gives digits back, so long runs of digits take linear time.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -46,6 +47,11 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(x - 9 * (x > 9) for x in doubled)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def _is_card(digits: str) -> bool:
     return 16 <= len(digits) <= 19 and passes_luhn(digits)
 
@@ -67,7 +73,7 @@ def strict_spans(text: str) -> list[Span]:
     """Spans (kind, start, end) of the strict patterns, by kind and start."""
     spans = list(_emails(text))
     if _DIGIT.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
         spans += [("card", *m.span()) for m in _CARD.finditer(text) if _is_card(re.sub("[ -]", "", m[0]))]
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_DIGIT.findall(m[0])) <= 15]
     return spans

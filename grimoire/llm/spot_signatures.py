@@ -82,7 +82,8 @@ def with_next(docs: DataFrame, columns: list[str], range_rows: int = 5000, most_
     rows = rows.select("document", "place", F.explode(F.array_compact(copies)).alias("c")).select("document", "place", "c.*")
     order = Window.partitionBy("range").orderBy("after", "place", F.xxhash64("document.text"))
     following = [F.lead(f"document.{c}").over(order).alias(f"next_{c}") for c in columns]
-    return rows.select("document.*", "after", *following).where("after = 0").drop("after")
+    found = rows.select("document", "after", *following).where("after = 0")
+    return found.select("document.*", *[f"next_{c}" for c in columns])
 
 
 def edited_likeness(docs: DataFrame, chain_words: int = 2) -> DataFrame:

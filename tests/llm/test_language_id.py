@@ -39,17 +39,17 @@ def test_held_out_accuracy_and_odd_texts(corpus):
     draw = random.Random(4)
     langs = [draw.choice(list(WORDS)) for _ in range(300)]
     rows = [(i, prose(draw, x, draw.randint(3, 60)), x, None) for i, x in enumerate(langs)]
-    rows += [(900, None), (901, ""), (902, "12 %% 34"), (None, "le arbre avec la maison"), (903, prose(draw, "en", 20) + " " + prose(draw, "fr", 40))]
+    rows += [(900, None), (901, ""), (902, "12 %% 34"), (904, "½ ² Ⅷ ①"), (None, "le arbre avec la maison"), (903, prose(draw, "en", 20) + " " + prose(draw, "fr", 40))]
     docs = corpus(rows)
     model = fit_language_model(docs)
     found = {r["doc_id"]: r for r in identify_languages(docs, model).collect()}
     tested = [i for i in range(300) if found[i]["held_out"]]
     assert 30 < len(tested) < 90
     assert np.mean([found[i]["lang_pred"] == langs[i] for i in tested]) > 0.98
-    assert [found[i]["lang_pred"] for i in (900, 901, 902, None, 903)] == ["und", "und", "und", "fr", "fr"]
+    assert [found[i]["lang_pred"] for i in (900, 901, 902, 904, None, 903)] == ["und"] * 4 + ["fr", "fr"]
     assert found[903]["score"] < 0.9 and all(0 <= r["score"] <= 1 for r in found.values())
     kept = {r["doc_id"] for r in keep_known_languages(docs, model).collect()}
-    assert kept == set(found) - {900, 901, 902}
+    assert kept == set(found) - {900, 901, 902, 904}
 
 
 def test_nothing_labeled(corpus):

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -38,6 +39,14 @@ def test_strict_spans_match_the_patterns(text):
     assert strict_spans(text) == expected
 
 
+def test_very_long_numbers():
+    start = time.perf_counter()
+    for text in ("7" * 1_000_000, "1." * 500_000, "+1" + "(" * 1_000_000, "0" * 5000 + "1.2.3.4"):
+        found = [x for x in strict_spans(text) if x[0] == "ip"]
+    assert found == [("ip", 0, 5007)]
+    assert time.perf_counter() - start < 5
+
+
 def test_model_finds_numbers_that_run_into_others():
     learn = [f"pay {CARD} now", "call +49 30 1234567 now", "at 10.1.2.3 now", "order 12 34 56 and 1234 5678"] * 5
     weights = train(learn)
