@@ -50,10 +50,10 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def write_word_index(entries: DataFrame, folder: str, buckets: int = 64) -> None:
+def write_word_index(entries: DataFrame, folder: str) -> None:
     """Index the rules text of all cards in scope at `folder`, replacing an earlier index there.
 
-    words/   word, card_key, times and the card's word count, split by word so that a search reads few files;
+    words/   word, card_key, times and the card's word count, in order of word, so that a search skips most of it;
     totals/  the number of cards and their mean word count.
     """
     text = F.array_join(F.transform("faces", lambda f: F.coalesce(f.getField("text"), F.lit(""))), "\n")
@@ -61,17 +61,13 @@ def write_word_index(entries: DataFrame, folder: str, buckets: int = 64) -> None
     cards = latest(entries, card_exclusion_reason(F.col("faces")).alias("reason"), words.alias("words")).where("reason is null")
     held = cards.select("card_key", F.size("words").alias("length"), F.explode("words").alias("word"))
     counted = held.groupBy("word", "card_key", "length").agg(F.count(F.lit(1)).alias("times"))
-    # Rows are dealt by word and card: a frequent word is written by many tasks.
-    placed = counted.withColumn("bucket", _bucket(F.col("word"), buckets)).repartition("bucket", F.xxhash64("card_key") % 8)
-    placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/words")
-    totals = cards.agg(F.count(F.lit(1)).alias("cards"), F.avg(F.size("words")).alias("mean_length"), F.lit(buckets).alias("buckets"))
+    # Ranges of word and card: a frequent word spreads over several.
+    placed = counted.repartitionByRange("word", "card_key").sortWithinPartitions("word")
+    placed.write.mode("overwrite").parquet(f"{folder}/words")
+    totals = cards.agg(F.count(F.lit(1)).alias("cards"), F.avg(F.size("words")).alias("mean_length"))
     totals.write.mode("overwrite").parquet(f"{folder}/totals")
 
 
-def _bucket(word: Column, buckets: int | Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(buckets) if isinstance(buckets, int) else buckets).cast("int")
-
-
 def search_rules_text(spark: SparkSession, folder: str, queries: Sequence[str], k: int = 10) -> DataFrame:
     """query, rank, card_key and score of the k best cards for every query, from the index at `folder`.
 
@@ -79,13 +75,12 @@ def search_rules_text(spark: SparkSession, folder: str, queries: Sequence[str],
     short list, are sent to the index, so a frequent word's rows stay spread over their tasks.
     """
     totals = spark.read.parquet(f"{folder}/totals")
-    buckets = totals.first()["buckets"]
     asked = spark.createDataFrame([(x,) for x in dict.fromkeys(queries)], "query string")
     asked = asked.select("query", F.explode(F.array_distinct(words_of(F.col("query")))).alias("word"))
-    wanted = [r["bucket"] for r in asked.select(_bucket(F.col("word"), buckets).alias("bucket")).distinct().collect()]
-    rows = spark.read.parquet(f"{folder}/words").where(F.col("bucket").isin(wanted)).join(F.broadcast(asked.select("word").distinct()), "word")
+    wanted = [r["word"] for r in asked.select("word").distinct().collect()]
+    rows = spark.read.parquet(f"{folder}/words").where(F.col("word").isin(wanted))
     held = rows.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
-    weighed = attach_single_row(held, totals.select("cards", "mean_length"))
+    weighed = attach_single_row(held, totals)
     rarity = F.log(1 + (F.col("cards") - F.col("held") + 0.5) / (F.col("held") + 0.5))
     weights = asked.join(weighed.select("word", "mean_length", rarity.alias("rarity")), "word")
     found = rows.select("word", "card_key", "times", "length").join(F.broadcast(weights), "word")
