@@ -13,7 +13,8 @@ A frequent line gives one anchor to a large share of all stretches. Such anchors
 and frequent contents once more by place. The first stretch of each part then counts as an edge, so
 its windows still meet those of the other parts.
 
-Texts travel compressed. A stretch is known by a 128-bit hash and an edge window by a 64-bit one.
+Texts travel compressed. A stretch or an edge window is known by two independent hashes, 96 bits together:
+with 64 bits, millions of different windows among 10**13 would pass for equal.
 
 A text is known by its doc_id, and where different texts share one or have none, by a hash as well.
 """
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from grimoire.llm.tables import saved
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_CHECK_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES_AT_ONCE = 2_000_000
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
@@ -50,12 +51,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class StringHashes:
-    """64-bit hashes of any substrings of a sequence of symbol values."""
+    """64-bit hashes of any substrings of a sequence of symbol values, other ones for every base."""
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, base: np.uint64 = _BASE):
         self.totals = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(_BASE, len(values)), out=self.totals[1:])
-        self.shifts = _powers(_BASE_INVERSE, len(values) + 1)
+        np.cumsum(values * _powers(base, len(values)), out=self.totals[1:])
+        self.shifts = _powers(np.uint64(pow(int(base), -1, 1 << 64)), len(values) + 1)
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         mixed = (self.totals[ends] - self.totals[starts]) * self.shifts[starts]
@@ -65,6 +66,11 @@ class StringHashes:
         return mixed
 
 
+def _checks(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """32-bit hashes of substrings that tell apart different ones with an equal 64-bit hash."""
+    return (StringHashes(values, _CHECK_BASE).of(starts, ends) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def byte_symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Symbol values of the texts' bytes, and the number of symbols of each text."""
     return _BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)], np.array([len(x) for x in texts], np.int64)
@@ -100,11 +106,11 @@ class Windows:
     anchor: int
 
     def stretches(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Text number, first window, number of windows, anchor and content hash of every stretch."""
+        """Text number, first window, number of windows, anchor, content hash and its check of every stretch."""
         values, counts = self.symbols(texts)
         none = np.zeros(0, np.int64)
         if len(values) < self.length:
-            return none, none, none, none, none
+            return (none,) * 6
         hashes = StringHashes(values)
         short = hashes.of(slice(None, -self.anchor), slice(self.anchor, None))
         # The low bits hold the place: of equal anchors the first counts.
@@ -118,12 +124,13 @@ class Windows:
         new[1:] &= (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
         starts = np.flatnonzero(new)
         if not len(starts):
-            return none, none, none, none, none
+            return (none,) * 6
         sizes = np.add.reduceat(whole.astype(np.int64), starts)
-        content = hashes.of(starts, starts + sizes + self.length - 1)
+        stops = starts + sizes + self.length - 1
+        content, check = hashes.of(starts, stops), _checks(values, starts, stops)
         text = text[starts]
         first = starts - (ends - counts)[text]
-        return text, first, sizes, short[anchors[starts]].view(np.int64), content.view(np.int64)
+        return text, first, sizes, short[anchors[starts]].view(np.int64), content.view(np.int64), check
 
 
 def _slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
@@ -174,13 +181,13 @@ def _stretch_rows(keyed: DataFrame, windows: Windows) -> DataFrame:
         for rows in batches:
             texts = [(x or "").encode() for x in rows["text"]]
             for a, b in _slices(texts):
-                text, first, size, anchor, content = windows.stretches(texts[a:b])
+                text, first, size, anchor, content, check = windows.stretches(texts[a:b])
                 doc, version = (rows[x].to_numpy()[a:b][text] for x in ("doc", "version"))
                 yield pd.DataFrame(
-                    {"doc": doc, "version": version, "first": first, "size": size, "anchor": anchor, "content": content}
+                    {"doc": doc, "version": version, "first": first, "size": size, "anchor": anchor, "content": content, "check": check}
                 )
 
-    return keyed.mapInPandas(find, "doc long, version long, first int, size int, anchor long, content long")
+    return keyed.mapInPandas(find, "doc long, version long, first int, size int, anchor long, content long, check int")
 
 
 def _hot_buckets(rows: DataFrame) -> DataFrame:
@@ -200,14 +207,14 @@ def _with_parts(rows: DataFrame) -> DataFrame:
     by_content = F.coalesce(F.pmod("content", "anchor_parts"), F.lit(0))
     by_place = F.coalesce(F.pmod(F.xxhash64("doc", "version", "first"), "content_parts"), F.lit(0))
     return rows.select(
-        "doc", "version", "first", "size", "anchor", "content",
+        "doc", "version", "first", "size", "anchor", "content", "check",
         F.coalesce("anchor_parts", "content_parts").isNotNull().alias("split"),
         (by_content * int(2 / HOT_SHARE) + by_place).alias("part"),
     )
 
 
 def _edge_windows(texts: DataFrame, windows: Windows) -> DataFrame:
-    """(doc, version, first, window): the hash of every window in the edge stretches of texts."""
+    """(doc, version, first, window, check): both hashes of every window in the edge stretches of texts."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -217,9 +224,10 @@ def _edge_windows(texts: DataFrame, windows: Windows) -> DataFrame:
                 sizes = np.array([x["size"] for x in edges], np.int64)
                 at = np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 hashes = StringHashes(values).of(at, at + windows.length)
-                yield pd.DataFrame({"doc": doc, "version": version, "first": at, "window": hashes.view(np.int64)})
+                check = _checks(values, at, at + windows.length)
+                yield pd.DataFrame({"doc": doc, "version": version, "first": at, "window": hashes.view(np.int64), "check": check})
 
-    return texts.mapInPandas(find, "doc long, version long, first int, window long")
+    return texts.mapInPandas(find, "doc long, version long, first int, window long, check int")
 
 
 def repeated_windows(docs: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
@@ -232,7 +240,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, keep_first: bool) -> Dat
     texts = _keyed(docs)
     key = ["doc", "version"]
     place = F.struct(*key, "first")
-    same = Window.partitionBy("anchor", "part", "content")
+    same = Window.partitionBy("anchor", "part", "content", "check")
     rows = _with_parts(_stretch_rows(texts, windows)).select(
         "*",
         F.count(F.lit(1)).over(Window.partitionBy("anchor", "part")).alias("anchors"),
@@ -248,7 +256,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, keep_first: bool) -> Dat
     found = saved(found.groupBy(key).agg(F.collect_set("whole").alias("whole"), F.collect_set("edge").alias("edges")), "stretches")
 
     with_edges = _compressed(texts).join(found.where("size(edges) > 0").select(*key, "edges"), key)
-    equal = Window.partitionBy("window")
+    equal = Window.partitionBy("window", "check")
     single = _edge_windows(with_edges, windows)
     if keep_first:
         single = single.select(*key, "first", (F.min(place).over(equal) != place).alias("repeated"))

@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 from grimoire.llm import repeats
@@ -53,6 +54,27 @@ def test_strings_match_comparing_all_windows(corpus, texts, length):
     assert {r["doc_id"]: (*tuple(r)[1:4], hashlib.sha256(r["kept"]).digest()) for r in found} == expected
 
 
+def test_windows_with_equal_hashes_are_told_apart(corpus, texts, monkeypatch):
+    strong = repeats.StringHashes
+
+    class Colliding(strong):
+        """Gives every window one of 16 hashes, but leaves the second hash as it is."""
+
+        def __init__(self, values, base=repeats._BASE):
+            super().__init__(values, base)
+            self.kept = np.uint64(15 if base == repeats._BASE else 2**64 - 1)
+
+        def of(self, starts, ends):
+            return super().of(starts, ends) & self.kept
+
+    rows = corpus(texts)
+    expected = sorted(map(tuple, remove_repeated_passages(rows, 5).collect()))
+    expected_strings = sorted(map(tuple, remove_repeated_strings(rows, 12).collect()))
+    monkeypatch.setattr(repeats, "StringHashes", Colliding)
+    assert sorted(map(tuple, remove_repeated_passages(rows, 5).collect())) == expected
+    assert sorted(map(tuple, remove_repeated_strings(rows, 12).collect())) == expected_strings
+
+
 def test_rows_that_repeat_an_id_and_rows_without_one(corpus):
     text = " ".join(map(str, range(30)))
     passages = remove_repeated_passages(corpus([(1, text), (1, text), (None, None), (2, text)])).collect()
