@@ -4,7 +4,9 @@ Every source gets a budget of words from its weight. Whole epochs of the source
 of the budget is filled with documents in the order of Efraimidis and Spirakis: a document of quality
 w gets the exponential key -ln(u)/w with u drawn from its doc_id, and the smallest keys win. The
 running total of words in that order is built from totals of key ranges, so the order within a
-source is only ever sorted range by range, however large the source is.
+source is only ever sorted range by range, however large the source is. Ranges have equal width in the
+logarithm of the key. Quality only shifts that logarithm, so no range gets more than its share of a
+source, whatever the qualities are.
 
 Documents without words take nothing. A null source is a source of its own. Rows that repeat a
 doc_id have the same key and may both be taken. An empty table gives an empty mix.
@@ -52,6 +54,11 @@ def source_targets(
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def key_range(key: Column, ranges: int = 1024) -> Column:
+    """Number of the key's range, in ascending order; a range has at most 1 / (e * ranges) of a source's documents on average."""
+    return F.floor(F.log(F.greatest(key, F.lit(1e-30))) * ranges)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -59,7 +66,6 @@ def mix_sources(
     most_epochs: float = 2.0,
     quality: Column | None = None,
     seed: int = 17,
-    key_ranges: int = 4096,
 ) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target, copies, taken (words).
 
@@ -67,7 +73,7 @@ def mix_sources(
     """
     quality = letter_share(F.col("text")) if quality is None else quality
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(drawn("doc_id", seed=seed)) / quality).alias("key"))
-    sized = sized.withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * key_ranges))
+    sized = sized.withColumn("key_range", key_range(F.col("key")))
     sized = saved(sized, "mix-sizes")
 
     ranges = sized.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))

@@ -2,7 +2,10 @@ import re
 
 import pytest
 
-from grimoire.llm.mixing import mix_sources, mixed_documents
+from pyspark.sql import functions as F
+
+from grimoire.llm.mixing import key_range, mix_sources, mixed_documents
+from grimoire.llm.tables import drawn
 
 
 def expected_targets(sizes, share=1.5, most=2.0):
@@ -50,6 +53,15 @@ def test_documents_appear_as_often_as_taken(corpus, texts):
     assert {d: rows.count(d) for d in copies} == copies
 
 
+@pytest.mark.parametrize("quality", [0.05, 0.2, 1.0])
+def test_no_range_of_keys_is_crowded(spark, quality):
+    keys = spark.range(50_000).select((-F.log(drawn("id", seed=1)) / quality).alias("key"))
+    ranges = keys.groupBy(key_range(F.col("key")).alias("range")).agg(F.count("key").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    found = ranges.orderBy("range").collect()
+    assert max(r["n"] for r in found) < 0.002 * 50_000
+    assert all(a["high"] < b["low"] for a, b in zip(found, found[1:], strict=False))
+
+
 def test_no_words_and_no_rows(corpus):
     assert [r["taken"] for r in mix_sources(corpus([(1, None), (1, ""), (None, " ")])).collect()] == [0, 0, 0]
     assert mix_sources(corpus([])).count() == 0
