@@ -60,7 +60,10 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links (a, b) that connect all fingerprints within max_distance (1 or 2) bits of each other."""
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
-    entries = distinct.select("fingerprint", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("bit"))
+    # Every fingerprint becomes 65 entries: deal them out before they grow, in a number that stays.
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = distinct.select("fingerprint").repartition(partitions, "fingerprint")
+    entries = dealt.select("fingerprint", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("bit"))
     changed = F.when(F.col("bit") < 0, F.lit(0).cast("long")).otherwise(F.expr("shiftleft(1L, bit)"))
     entries = entries.select(F.col("fingerprint").bitwiseXOR(changed).alias("entry"), changed.alias("changed"))
     index = entries.groupBy("entry").agg(
