@@ -3,9 +3,10 @@
 A document longer than the longest sequence is cut into full sequences and a remainder. Remainders
 are dealt at random into packing groups of bounded size, and each group is packed by one task,
 longest piece first. A piece goes into the open sequence that it leaves fullest. If none has room, a
-new one opens at the permitted length with the least expected cost per word, given what the group
-still has to place: a sequence costs its length and a fixed overhead. At the end every sequence
-shrinks to the shortest permitted length that holds its contents.
+new one opens at the permitted length with the least cost per word, counting the words that the
+group's pieces still to be placed can fill it with. A sequence costs a fixed overhead, its length, and
+for attention the square of its length. At the end every sequence shrinks to the shortest permitted
+length that holds its contents.
 
 Sizes are numbers of words. Documents without words aren't packed. Rows that repeat a doc_id are
 packed one by one and told apart by copy. An empty table gives an empty plan.
@@ -24,6 +25,36 @@ from grimoire.llm.tables import documents, saved, word_count
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 
+#: Sequence length at which attention costs as much as all other work on a word.
+ATTENTION_LENGTH = 24_576
+
+
+def sequence_cost(length: int, overhead: int) -> float:
+    """Cost of training on one sequence, in words of a very short one."""
+    return overhead + length + length * length / ATTENTION_LENGTH
+
+
+class _Pieces:
+    """How many pieces of each size are still to be placed."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.counts = np.bincount(sizes).tolist()
+        self.present = sum(1 << size for size, n in enumerate(self.counts) if n)
+
+    def take(self, size: int) -> None:
+        self.counts[size] -= 1
+        if not self.counts[size]:
+            self.present ^= 1 << size
+
+    def filling(self, room: int) -> int:
+        """Words that go into room when the longest piece that fits is always next."""
+        left = longest = room
+        while fitting := self.present & ((2 << min(left, longest)) - 1):
+            size = fitting.bit_length() - 1
+            left -= size * min(left // size, self.counts[size])
+            longest = size - 1
+        return room - left
+
 
 def pack(sizes: np.ndarray, lengths: Sequence[int], overhead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence number, offset and final sequence length of every piece; no piece exceeds max(lengths)."""
@@ -34,9 +65,10 @@ def pack(sizes: np.ndarray, lengths: Sequence[int], overhead: int) -> tuple[np.n
     used: list[int] = []
     with_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set if a sequence has room for exactly r more words
-    to_place = int(sizes.sum())
+    waiting = _Pieces(sizes)
     for piece in order.tolist():
         size = int(sizes[piece])
+        waiting.take(size)
         if fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
             number = with_room[room].pop()
@@ -44,12 +76,14 @@ def pack(sizes: np.ndarray, lengths: Sequence[int], overhead: int) -> tuple[np.n
                 rooms ^= 1 << room
         else:
             number = len(opened)
-            room = min((x for x in lengths if x >= size), key=lambda x: ((x + overhead) / min(x, to_place), x))
+            room = min(
+                (x for x in lengths if x >= size),
+                key=lambda x: (sequence_cost(x, overhead) / (size + waiting.filling(x - size)), x),
+            )
             opened.append(room)
             used.append(0)
         sequence[piece], offset[piece] = number, used[number]
         used[number] += size
-        to_place -= size
         if room := room - size:
             with_room.setdefault(room, []).append(number)
             rooms |= 1 << room

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from grimoire.llm.packing import pack, pack_documents
+from grimoire.llm.packing import pack, pack_documents, sequence_cost
 
 LENGTHS = (16, 32, 64)
 
@@ -30,6 +30,40 @@ def test_fills_sequences_well():
     assert sizes.sum() / sum(dict(zip(sequence, length, strict=True)).values()) > 0.98
 
 
+def least_cost(sizes, lengths, overhead):
+    """The least cost of all ways to divide the pieces among sequences."""
+    best = float("inf")
+
+    def place(at, used):
+        nonlocal best
+        if at == len(sizes):
+            best = min(best, sum(sequence_cost(min(x for x in lengths if x >= u), overhead) for u in used))
+            return
+        for i, u in enumerate(used):
+            if u + sizes[at] <= max(lengths):
+                place(at + 1, [*used[:i], u + sizes[at], *used[i + 1 :]])
+        place(at + 1, [*used, sizes[at]])
+
+    place(0, [])
+    return best
+
+
+def test_costs_little_more_than_the_best_of_all_plans():
+    draw, lengths, over = np.random.default_rng(5), (512, 1024, 2048, 4096), []
+    for _ in range(60):
+        sizes = draw.integers(1, 3000, 7)
+        sequence, _, length = pack(sizes, lengths, overhead=64)
+        cost = sum(sequence_cost(x, 64) for x in dict(zip(sequence.tolist(), length.tolist(), strict=True)).values())
+        over.append(cost / least_cost(sizes.tolist(), lengths, 64))
+    assert min(over) > 1 - 1e-9 and np.mean(over) < 1.1 and max(over) < 1.4
+
+
+def test_opens_the_length_that_the_waiting_pieces_fill():
+    fits_short, fits_long = pack(np.full(40, 512), (512, 1000, 1100), 8), pack(np.full(40, 500), (512, 1000, 1100), 90)
+    assert set(fits_short[2].tolist()) == {512}
+    assert set(fits_long[2].tolist()) == {1000}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_nothing_to_pack(corpus, rows):
     assert pack_documents(corpus(rows)).count() == 0
