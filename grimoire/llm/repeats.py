@@ -13,8 +13,8 @@ A frequent line gives one anchor to a large share of all stretches. Such anchors
 and frequent contents once more by place. The first stretch of each part then counts as an edge, so
 its windows still meet those of the other parts.
 
-Texts travel compressed. A stretch or an edge window is known by two independent hashes, 96 bits together:
-with 64 bits, millions of different windows among 10**13 would pass for equal.
+Texts travel compressed. An edge window is known by two independent hashes, 88 bits together: with 64 bits,
+millions of different windows among 10**13 would pass for equal. A stretch adds fewer bits to its two hashes.
 
 A text is known by its doc_id, and where different texts share one or have none, by a hash as well.
 """
@@ -66,9 +66,9 @@ class StringHashes:
         return mixed
 
 
-def _checks(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """32-bit hashes of substrings that tell apart different ones with an equal 64-bit hash."""
-    return (StringHashes(values, _CHECK_BASE).of(starts, ends) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+def _checks(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, bits: int) -> np.ndarray:
+    """Short hashes of substrings that tell apart different ones with an equal 64-bit hash."""
+    return (StringHashes(values, _CHECK_BASE).of(starts, ends) >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def byte_symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +127,7 @@ class Windows:
             return (none,) * 6
         sizes = np.add.reduceat(whole.astype(np.int64), starts)
         stops = starts + sizes + self.length - 1
-        content, check = hashes.of(starts, stops), _checks(values, starts, stops)
+        content, check = hashes.of(starts, stops), _checks(values, starts, stops, bits=16)
         text = text[starts]
         first = starts - (ends - counts)[text]
         return text, first, sizes, short[anchors[starts]].view(np.int64), content.view(np.int64), check
@@ -224,7 +224,7 @@ def _edge_windows(texts: DataFrame, windows: Windows) -> DataFrame:
                 sizes = np.array([x["size"] for x in edges], np.int64)
                 at = np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 hashes = StringHashes(values).of(at, at + windows.length)
-                check = _checks(values, at, at + windows.length)
+                check = _checks(values, at, at + windows.length, bits=24)
                 yield pd.DataFrame({"doc": doc, "version": version, "first": at, "window": hashes.view(np.int64), "check": check})
 
     return texts.mapInPandas(find, "doc long, version long, first int, window long, check int")
