@@ -13,7 +13,7 @@ A frequent line gives one anchor to a large share of all stretches. Such anchors
 and frequent contents once more by place. The first stretch of each part then counts as an edge, so
 its windows still meet those of the other parts.
 
-Texts travel compressed. An edge window is known by two independent hashes, 88 bits together: with 64 bits,
+Texts travel compressed. An edge window is known by two independent hashes, 96 bits together: with 64 bits,
 millions of different windows among 10**13 would pass for equal. A stretch adds fewer bits to its two hashes.
 
 A text is known by its doc_id, and where different texts share one or have none, by a hash as well.
@@ -224,10 +224,13 @@ def _edge_windows(texts: DataFrame, windows: Windows) -> DataFrame:
                 sizes = np.array([x["size"] for x in edges], np.int64)
                 at = np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 hashes = StringHashes(values).of(at, at + windows.length)
-                check = _checks(values, at, at + windows.length, bits=24)
-                yield pd.DataFrame({"doc": doc, "version": version, "first": at, "window": hashes.view(np.int64), "check": check})
+                place = _checks(values, at, at + windows.length, bits=32).astype(np.int64) << 32 | at
+                yield pd.DataFrame({"doc": doc, "version": version, "place": place, "window": hashes.view(np.int64)})
 
-    return texts.mapInPandas(find, "doc long, version long, first int, window long, check int")
+    # A window's position and check are shuffled as one number, which takes less room than two.
+    found = texts.mapInPandas(find, "doc long, version long, place long, window long").repartition("window")
+    first = F.col("place").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("first")
+    return found.select("doc", "version", first, "window", F.shiftright("place", 32).cast("int").alias("check"))
 
 
 def repeated_windows(docs: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
