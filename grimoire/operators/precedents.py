@@ -14,11 +14,14 @@ from grimoire.operators.catalog import latest
 from grimoire.operators.core import dated_sets
 from grimoire.operators.joins import attach_single_row, lookup_join
 from grimoire.operators.scope import card_exclusion_reason
-from grimoire.operators.staging import parse_iso_date
+from grimoire.operators.staging import finish_staging, parse_iso_date, raw_keywords
 
 #: Runs of letters and digits of any script.
 WORD = r"[\p{L}\p{Nd}]+"
 
+#: Rows of the index that one task sorts or sums up.
+_TASK_ROWS = 500_000
+
 
 def ruling_printings(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per ruling of a card in scope with the latest dated printing on or before its date.
@@ -46,26 +49,48 @@ def ruling_printings(entries: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def keywords_in_scope(entries: DataFrame) -> DataFrame:
+    """The distinct keywords of the core keyword table, found without merging the rest of the cards."""
+    first = F.transform(F.slice("faces", 1, 1), lambda f: F.struct(f.getField("keywords").alias("keywords")))
+    current = latest(entries, card_exclusion_reason(F.col("faces")).alias("reason"), first.alias("faces"))
+    kept = raw_keywords(current.where("reason is null").select("card_key", "faces"))
+    return finish_staging("keywords", kept).select("keyword").distinct()
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
+def _word_times(words: Column) -> Column:
+    """(word, times) of every distinct word of a sorted list: each word's run ends where the next begins."""
+    begins = F.transform(words, lambda word, at: F.when((at == 0) | (word != F.get(words, at - 1)), F.struct(word.alias("word"), at.alias("at"))))
+    return F.filter(begins, lambda x: x.isNotNull())
+
+
 def write_word_index(entries: DataFrame, folder: str) -> None:
     """Index the rules text of all cards in scope at `folder`, replacing an earlier index there.
 
+    cards/   every card's words, sorted, from which the other two are made;
     words/   word, card_key, times and the card's word count, in order of word, so that a search skips most of it;
     totals/  the number of cards and their mean word count.
     """
     text = F.array_join(F.transform("faces", lambda f: F.coalesce(f.getField("text"), F.lit(""))), "\n")
-    words = words_of(F.coalesce(text, F.lit("")))
-    cards = latest(entries, card_exclusion_reason(F.col("faces")).alias("reason"), words.alias("words")).where("reason is null")
-    held = cards.select("card_key", F.size("words").alias("length"), F.explode("words").alias("word"))
-    counted = held.groupBy("word", "card_key", "length").agg(F.count(F.lit(1)).alias("times"))
+    current = latest(entries, card_exclusion_reason(F.col("faces")).alias("reason"), F.coalesce(text, F.lit("")).alias("text"))
+    listed = current.where("reason is null").select("card_key", F.array_sort(words_of(F.col("text"))).alias("words"))
+    listed.write.mode("overwrite").parquet(f"{folder}/cards")
+    cards = entries.sparkSession.read.schema(listed.schema).parquet(f"{folder}/cards")
+    length = F.size("words")
+    totals = cards.agg(F.count(F.lit(1)).alias("cards"), F.avg(length).alias("mean_length"))
+    totals.write.mode("overwrite").parquet(f"{folder}/totals")
+    # Counted within each card: no task has to hold the words of many cards at once.
+    runs = cards.select("card_key", length.alias("length"), _word_times(F.col("words")).alias("runs"))
+    ends = lambda run, place: F.coalesce(F.get("runs", place + 1).getField("at"), F.col("length"))
+    counts = F.transform("runs", lambda run, place: F.struct(run["word"].alias("word"), (ends(run, place) - run["at"]).cast("long").alias("times")))
+    counted = runs.select("card_key", "length", F.explode(counts).alias("count")).select("count.word", "card_key", "length", "count.times")
+    rows = cards.agg(F.sum(F.size(F.array_distinct("words")))).first()[0] or 0
     # Ranges of word and card: a frequent word spreads over several.
-    placed = counted.repartitionByRange("word", "card_key").sortWithinPartitions("word")
+    placed = counted.repartitionByRange(rows // _TASK_ROWS + 1, "word", "card_key").sortWithinPartitions("word")
     placed.write.mode("overwrite").parquet(f"{folder}/words")
-    totals = cards.agg(F.count(F.lit(1)).alias("cards"), F.avg(F.size("words")).alias("mean_length"))
-    totals.write.mode("overwrite").parquet(f"{folder}/totals")
 
 
 def search_rules_text(spark: SparkSession, folder: str, queries: Sequence[str], k: int = 10) -> DataFrame:
@@ -82,9 +107,12 @@ def search_rules_text(spark: SparkSession, folder: str, queries: Sequence[str],
     held = rows.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
     weighed = attach_single_row(held, totals)
     rarity = F.log(1 + (F.col("cards") - F.col("held") + 0.5) / (F.col("held") + 0.5))
-    weights = asked.join(weighed.select("word", "mean_length", rarity.alias("rarity")), "word")
+    weights = asked.join(weighed.select("word", "held", "mean_length", rarity.alias("rarity")), "word")
+    matches = weights.agg(F.sum("held")).first()[0] or 0
     found = rows.select("word", "card_key", "times", "length").join(F.broadcast(weights), "word")
     share = 2.2 * F.col("times") / (F.col("times") + 1.2 * (0.25 + 0.75 * F.col("length") / F.col("mean_length")))
-    scores = found.groupBy("query", "card_key").agg(F.sum(F.col("rarity") * share).alias("score"))
+    # More matches make more tasks, not larger ones.
+    scored = found.select("query", "card_key", (F.col("rarity") * share).alias("score")).repartition(matches // _TASK_ROWS + 1, "query", "card_key")
+    scores = scored.groupBy("query", "card_key").agg(F.sum("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc(F.round("score", 6)), "card_key")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "card_key", "score")
