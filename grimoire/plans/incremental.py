@@ -1,7 +1,7 @@
 """Core tables kept up to date by appending, card by card.
 
-The folder holds one table per core table, partitioned by refresh number, `merged`, the current entries
-that each refresh was built from, and `changed`, the card ids that each refresh replaces. A card's rows are those of the last refresh that lists its id. A
+The folder holds one table per core table, partitioned by refresh number, and `changed`, the card
+ids that each refresh replaces. A card's rows are those of the last refresh that lists its id. A
 refresh therefore writes only the cards that new entries affect. It counts once its list of ids is
 written, which happens last, so a stopped one can simply run again under the same number.
 """
@@ -20,6 +20,7 @@ from grimoire.operators import quality
 from grimoire.operators.catalog import content_digest
 from grimoire.plans.jobs import SchemaGateError
 from grimoire.plans.warehouse import Warehouse
+from grimoire.session import run_folder
 
 #: The column that holds the card id, by core table.
 CARD_ID = {"cards": "id", "card_faces": "card_id", "keywords": "card_id", "types": "card_id"}
@@ -33,21 +34,22 @@ def _write(tables: dict[str, DataFrame], changed: DataFrame, folder: str, refres
     changed.write.mode("overwrite").parquet(f"{folder}/changed/refresh={refresh}")
 
 
-def _core(entries: DataFrame, set_records: DataFrame, folder: str) -> dict[str, DataFrame]:
+def _core(entries: DataFrame, set_records: DataFrame) -> dict[str, DataFrame]:
     """The core tables of the entries.
 
-    All of them read the merged catalog, so it is written at `folder` first and merged only once.
+    All of them read the merged catalog, so it is written to the shared folder first and merged only once.
     """
     warehouse = Warehouse(entries, set_records)
     merged = warehouse.kept_cards
-    merged.write.mode("overwrite").parquet(folder)
-    warehouse.kept_cards = entries.sparkSession.read.schema(merged.schema).parquet(folder)
+    written = run_folder(entries.sparkSession, "merged-cards")
+    merged.write.parquet(written)
+    warehouse.kept_cards = entries.sparkSession.read.schema(merged.schema).parquet(written)
     return warehouse.core
 
 
 def build_core_state(entries: DataFrame, set_records: DataFrame, folder: str) -> None:
     """Write the core tables of all entries as refresh 0."""
-    _write(_core(entries, set_records, f"{folder}/merged/refresh=0"), entries.select(slug(F.col("card_key")).alias("id")).distinct(), folder, 0)
+    _write(_core(entries, set_records), entries.select(slug(F.col("card_key")).alias("id")).distinct(), folder, 0)
 
 
 def refresh_core_state(entries: DataFrame, set_records: DataFrame, folder: str, since: dt.datetime, refresh: int) -> None:
@@ -58,7 +60,7 @@ def refresh_core_state(entries: DataFrame, set_records: DataFrame, folder: str,
     """
     ids = entries.withColumn("id", slug(F.col("card_key")))
     changed = ids.where(F.col("landed_at") >= F.lit(since)).select("id").distinct()
-    core = _core(ids.join(changed, "id", "left_semi").drop("id"), set_records, f"{folder}/merged/refresh={refresh}")
+    core = _core(ids.join(changed, "id", "left_semi").drop("id"), set_records)
     _write({name: core[name] for name in CARD_ID}, changed, folder, refresh)
 
 

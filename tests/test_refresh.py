@@ -44,15 +44,13 @@ def test_refreshed_core_equals_a_full_build(spark, scratch_dir):
     assert {r["id"] for r in written} == {"changes", "same-id", "newer-first"}
 
 
-def test_refresh_merges_the_catalog_once(spark, scratch_dir):
+def test_refresh_merges_the_catalog_once(spark):
     sets = sets_df(spark, [("AAA", None, "A", "2000-01-01", None, "expansion", 1, None)])
     entries = entries_df(spark, [entry("One", [playable_face(keywords=["Flying"])], landed=EARLY)])
-    incremental.build_core_state(entries, sets, scratch_dir)
-    assert spark.read.parquet(f"{scratch_dir}/merged/refresh=0").count() == 1
-    core = incremental._core(entries, sets, f"{scratch_dir}/again")
+    core = incremental._core(entries, sets)
     for name in incremental.CARD_ID:  # every table starts from the merged cards
         files = core[name].inputFiles()
-        assert any("/again/" in x for x in files), name
+        assert any("merged-cards" in x for x in files), name
 
 
 def test_warehouse_from_releases(spark, tiny):
