@@ -15,6 +15,7 @@ from grimoire.operators.core import dated_sets
 from grimoire.operators.joins import attach_single_row, lookup_join
 from grimoire.operators.scope import card_exclusion_reason
 from grimoire.operators.staging import finish_staging, parse_iso_date, raw_keywords
+from grimoire.session import run_folder
 
 #: Runs of letters and digits of any script.
 WORD = r"[\p{L}\p{Nd}]+"
@@ -70,15 +71,15 @@ def _word_times(words: Column) -> Column:
 def write_word_index(entries: DataFrame, folder: str) -> None:
     """Index the rules text of all cards in scope at `folder`, replacing an earlier index there.
 
-    cards/   every card's words, sorted, from which the other two are made;
     words/   word, card_key, times and the card's word count, in order of word, so that a search skips most of it;
     totals/  the number of cards and their mean word count.
     """
     text = F.array_join(F.transform("faces", lambda f: F.coalesce(f.getField("text"), F.lit(""))), "\n")
     current = latest(entries, card_exclusion_reason(F.col("faces")).alias("reason"), F.coalesce(text, F.lit("")).alias("text"))
     listed = current.where("reason is null").select("card_key", F.array_sort(words_of(F.col("text"))).alias("words"))
-    listed.write.mode("overwrite").parquet(f"{folder}/cards")
-    cards = entries.sparkSession.read.schema(listed.schema).parquet(f"{folder}/cards")
+    written = run_folder(entries.sparkSession, "card-words")
+    listed.write.parquet(written)
+    cards = entries.sparkSession.read.schema(listed.schema).parquet(written)
     length = F.size("words")
     totals = cards.agg(F.count(F.lit(1)).alias("cards"), F.avg(length).alias("mean_length"))
     totals.write.mode("overwrite").parquet(f"{folder}/totals")
