@@ -1,13 +1,16 @@
 """Main text of web pages through wrappers inferred per host.
 
-Pages of one host come from few templates. At most `host_pages` pages of a host are read as streams
-of tags and text slots, runs that repeat are folded into repeated groups, and the streams are aligned
-one after another: what only some pages have becomes optional. The result is a union-free regular
-expression, the host's wrapper. The element with most of the varying text, or the page's article
-element, holds the article. Every page of the host is then read whole.
+Pages of one host come from few templates. The element with most of the varying text, or the page's
+article element, holds the article. For it and each element around it, the contents on at most
+`host_pages` pages of a host are written as elements and text slots. Runs that repeat are folded into
+repeated groups, and the pages are aligned one after another: what only some have becomes optional. The
+result is the host's wrapper, a union-free regular expression per element, in which the places that
+aren't part of the article are marked. Every page of the host is then read whole and matched against
+the wrapper, and its text is taken from the places without mark.
 
 Nothing in an article or main element goes because other pages have it too. Where a host's pages have
-neither, a division whose whole text is on all of them, counted over every page, is part of the template.
+neither, a division whose whole text is on all of them, counted over every page, is part of the template,
+and a division that most pages have at the same place, with most of its text in links, is a menu.
 
 Menus, headers and footers of the site, sidebars, notices, adverts, forms, scripts, styles and reader
 comments go; headings, paragraphs, lists and tables of the article stay. A page whose structure
@@ -24,6 +27,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -60,6 +65,9 @@ _BOX_NAMES = frozenset(
 )
 _ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo promoted sponsor sponsored".split())
 _MARK = "~"  # follows the names of an element that is named as frame
+_LINKS = "^"  # follows an element without names that has most of its text in links
+_OTHER = "!"  # precedes a place of a wrapper that isn't part of the article
+_SYMBOL = re.compile(r"\(|\)[+?]|[^\s()]+")
 
 
 class Text(NamedTuple):
@@ -91,26 +99,31 @@ def _muted(tag: str, token: str) -> bool:
     return "=" in token and _named(_names(token), _FRAME_NAMES if tag in ("p", "li") else _ADVERT_NAMES)
 
 
-def read(page: str) -> tuple[list[str], list[Text]]:
-    """A page's stream of tags and text slots, and its blocks of text with the elements around them."""
-    stream: list[str] = []
+def read(page: str) -> tuple[Counter[int], list[Text]]:
+    """The characters in links by element, and the page's blocks of text with the elements around them."""
+    links: Counter[int] = Counter()
     blocks: list[Text] = []
     path: list[str] = []
     places: list[int] = []
     open_text: list[str] = []
     muted, depth = "", 0
+    in_link, linked = False, 0
 
     def close() -> None:
+        nonlocal in_link, linked
         if words := " ".join(html.unescape("".join(open_text)).split()):
             blocks.append(Text(tuple(path), words, tuple(places)))
-            stream.append("#")
+            if linked:
+                links.update(dict.fromkeys(places, min(linked, len(words))))
         open_text.clear()
+        in_link, linked = False, 0
 
     for match in _TOKEN.finditer(page):
         token = match[0]
         if token[0] != "<" or token == "<":
             if not muted:
                 open_text.append(token)
+                linked += in_link * len(token)
             continue
         tag = _TAG.match(token)
         if match[1] or not tag:
@@ -133,22 +146,20 @@ def read(page: str) -> tuple[list[str], list[Text]]:
             continue
         if name == "br":
             open_text.append(" ")
+        if name == "a":
+            in_link = not tag[1]
         if name not in _BLOCKS:
             continue
         close()
         if name in _CONTAINERS and not tag[1]:
             path.append(_element(name, token))
             places.append(match.start())
-            stream.append(f"<{path[-1]}>")
         elif name in _CONTAINERS:
             at = next((i for i in range(len(path) - 1, -1, -1) if path[i].split(".")[0] == name), None)
             if at is not None:
                 del path[at:], places[at:]
-                stream.append(f"</{name}>")
-        elif not tag[1]:
-            stream.append(f"<{name}>")
     close()
-    return stream, blocks
+    return links, blocks
 
 
 def fold(stream: list[str], longest: int = 8) -> list[str]:
@@ -171,18 +182,70 @@ def fold(stream: list[str], longest: int = 8) -> list[str]:
     return stream
 
 
+def _once(item: str) -> str:
+    """What an item of a wrapper repeats or leaves out."""
+    item = item[1:-2] if item.endswith(")?") else item
+    return item[1:-2] if item.endswith(")+") else item
+
+
+def _widened(item: str, other: str) -> str:
+    if not other.endswith(")+") or item.endswith((")+", ")+)?")):
+        return item
+    return f"({other})?" if item.endswith(")?") else other
+
+
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
     """The wrapper widened so that it also matches stream: what either lacks becomes optional, (…)?."""
-    known = [x[1:-2] if x.endswith(")?") else x for x in wrapper]
     wider: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, known, stream, autojunk=False).get_opcodes():
+    matcher = SequenceMatcher(None, [_once(x) for x in wrapper], [_once(x) for x in stream], autojunk=False)
+    for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            wider += wrapper[a:b]
+            wider += map(_widened, wrapper[a:b], stream[c:d])
         else:
             wider += [x if x.endswith(")?") else f"({x})?" for x in wrapper[a:b]] + [f"({x})?" for x in stream[c:d]]
     return wider
 
 
+@lru_cache(maxsize=1000)
+def _places(expression: str) -> tuple[list[str], dict[str, list[int]], list[tuple[int, int]]]:
+    """The places of an expression in order, those of each kind, and the first place and end of its repeated groups, inner ones first."""
+    places: list[str] = []
+    kinds: dict[str, list[int]] = {}
+    groups: list[tuple[int, int]] = []
+    starts: list[int] = []
+    for token in _SYMBOL.findall(expression):
+        if token == "(":
+            starts.append(len(places))
+        elif token[0] == ")":
+            start = starts.pop()
+            if token == ")+":
+                groups.append((start, len(places)))
+        else:
+            kinds.setdefault(token.removeprefix(_OTHER), []).append(len(places))
+            places.append(token)
+    return places, kinds, groups
+
+
+def match(stream: list[str], expression: str) -> list[int | None]:
+    """The place in the expression of each item of stream; None for what the expression doesn't have there.
+
+    Neighbors of one kind share a place. An item goes to the next place of its kind, within a repeated group first.
+    """
+    _, kinds, groups = _places(expression)
+    found: list[int | None] = []
+    at, last = -1, None
+    for kind in stream:
+        if kind != last or not found:
+            of_kind = kinds.get(kind, [])
+            around = [[x for x in of_kind if start <= x < end] for start, end in groups if start <= at < end] if of_kind else []
+            again = next((next((x for x in same if x > at), same[0]) for same in around if same), None)
+            place = again if again is not None else next((x for x in of_kind if x > at), None)
+            at = at if place is None else place
+        found.append(place)
+        last = kind
+    return found
+
+
 def _is_frame(block: Text, outer: frozenset[int] | set[int] = frozenset()) -> bool:
     inside = False
     for element, place in zip(block.path, block.places, strict=True):
@@ -233,22 +296,97 @@ def article_element(blocks: list[Text]) -> tuple[str, ...]:
     return max((x for x in sizes if sizes[x] >= 0.6 * sizes[()]), key=len, default=())
 
 
+def _has_article(path: tuple[str, ...]) -> bool:
+    return any(x.split(".")[0] in ("article", "main") for x in path)
+
+
+def _contents(blocks: list[Text], links: Counter[int], depth: int) -> Iterator[tuple[list[str], list[list[Text]]]]:
+    """For each element at a depth, the kinds of the elements and texts right in it, and the blocks of each."""
+    for _, element in groupby(blocks, lambda x: x.places[:depth]):
+        kinds: list[str] = []
+        parts: list[list[Text]] = []
+        for place, inside in groupby(element, lambda x: x.places[depth] if len(x.places) > depth else None):
+            part = list(inside)
+            if place is None:
+                kinds += ["#"] * len(part)
+                parts += [[x] for x in part]
+            else:
+                kind = part[0].path[depth]
+                mostly_links = kind in ("div", "section") and 2 * links[place] > sum(len(x.words) for x in part)
+                kinds.append(kind + _LINKS * mostly_links)
+                parts.append(part)
+        yield kinds, parts
+
+
+def _on_path(kind: str, article: tuple[str, ...], depth: int) -> bool:
+    return depth == len(article) or kind.removesuffix(_LINKS) == article[depth]
+
+
+def _expression(read_pages: list[tuple[Counter[int], list[Text]]], article: tuple[str, ...], depth: int, menus: bool) -> str:
+    """What lies in the element at a depth of the article's path, with a mark at places that aren't part of the article."""
+    contents = [
+        (n, links, *found)
+        for n, (links, blocks) in enumerate(read_pages)
+        for found in _contents([x for x in blocks if x.path[:depth] == article[:depth]], links, depth)
+    ]
+    items: list[str] = []
+    for stream in dict.fromkeys(tuple(fold(kinds)) for _, _, kinds, _ in contents):
+        items = align(items, list(stream)) if items else list(stream)
+    expression = " ".join(items)
+    on_pages: dict[int, set[int]] = {}
+    sizes: Counter[int] = Counter()
+    in_links: Counter[int] = Counter()
+    for n, links, kinds, parts in contents if menus else []:
+        for kind, part, place in zip(kinds, parts, match(kinds, expression), strict=True):
+            if place is not None and re.split(r"\W", kind)[0] in ("div", "section"):
+                on_pages.setdefault(place, set()).add(n)
+                sizes[place] += sum(len(x.words) for x in part)
+                in_links[place] += links[part[0].places[depth]]
+    others = {x for x, found in on_pages.items() if 2 * len(found) > len(read_pages) and 2 * in_links[x] > sizes[x]}
+    others |= {x for x, kind in enumerate(_places(expression)[0]) if not _on_path(kind, article, depth)}
+    number = iter(range(len(expression)))
+    mark = lambda x: x[0] if x[0][0] in "()" else _OTHER * (next(number) in others) + x[0]
+    return _SYMBOL.sub(mark, expression)
+
+
 def infer_wrapper(sample: list[str]) -> dict:
-    """The wrapper of a host's pages, the path of its article element and its template's texts."""
-    read_pages = [(stream, [x._replace(places=()) for x in without_frame(blocks)]) for stream, blocks in map(read, sample)]
-    wrapper: list[str] = []
-    for stream, _ in read_pages:
-        wrapper = align(wrapper, fold(stream)) if wrapper else fold(stream)
-    on_pages = Counter(x for _, blocks in read_pages for x in set(blocks))
-    distinct = len({tuple(blocks) for _, blocks in read_pages})
+    """The wrapper of a host's pages, the path of its article element and its template's texts.
+
+    The wrapper has a line for each element on that path, from the page itself to the article element.
+    """
+    read_pages = [(links, without_frame(blocks)) for links, blocks in map(read, sample)]
+    texts = [[x._replace(places=()) for x in blocks] for _, blocks in read_pages]
+    on_pages = Counter(x for blocks in texts for x in set(blocks))
     # Text can be told from template only where several different pages agree on it.
-    fixed = {x for x, n in on_pages.items() if distinct >= 5 and n == len(read_pages)}
-    article = article_element([x for _, blocks in read_pages for x in blocks if x not in fixed])
-    return {"wrapper": " ".join(wrapper), "article": article, "template": [x.words for x in fixed if x.path[: len(article)] == article]}
+    several = len({tuple(blocks) for blocks in texts}) >= 5
+    fixed = {x for x, n in on_pages.items() if several and n == len(texts)}
+    article = article_element([x for blocks in texts for x in blocks if x not in fixed])
+    menus = several and not _has_article(article)
+    wrapper = "\n".join(_expression(read_pages, article, depth, menus) for depth in range(len(article) + 1))
+    return {"wrapper": wrapper, "article": article, "template": [x.words for x in fixed if x.path[: len(article)] == article]}
 
 
-def _has_article(path: tuple[str, ...]) -> bool:
-    return any(x.split(".")[0] in ("article", "main") for x in path)
+def article_blocks(blocks: list[Text], links: Counter[int], wrapper: dict) -> list[Text]:
+    """The blocks at the places of a wrapper that are part of the article.
+
+    What the wrapper has no place for is part of it if its elements are those of the article's path.
+    """
+    article = tuple(wrapper["article"])
+    levels = wrapper.get("wrapper", "").split("\n")
+    if not _has_article(article) and any(_has_article(x.path) for x in blocks):
+        levels = []  # other pages' menus say nothing about a page with an article element
+    for depth in range(len(article) + 1):
+        expression = levels[depth] if depth < len(levels) else ""
+        if depth == len(article) and _OTHER not in expression:
+            break
+        places = _places(expression)[0]
+        kept: list[Text] = []
+        for kinds, parts in _contents(blocks, links, depth):
+            for kind, part, place in zip(kinds, parts, match(kinds, expression), strict=True):
+                if _on_path(kind, article, depth) if place is None else places[place][0] != _OTHER:
+                    kept += part
+        blocks = kept
+    return blocks
 
 
 def _block_key(block: Text) -> int:
@@ -258,11 +396,13 @@ def _block_key(block: Text) -> int:
 
 def main_text(page: str | None, wrapper: dict, template: frozenset[int] = frozenset()) -> str:
     """The article text of a page; template has the keys of the blocks that all pages of its host share."""
-    blocks = without_frame(read(page or "")[1])
+    links, blocks = read(page or "")
+    blocks = without_frame(blocks)
+    kept = article_blocks(blocks, links, wrapper)
     article = tuple(wrapper["article"])
-    if not any(x.path[: len(article)] == article for x in blocks):
+    if not kept:
         article = article_element(blocks)
-    kept = [x for x in blocks if x.path[: len(article)] == article]
+        kept = [x for x in blocks if x.path[: len(article)] == article]
     if template and not any(_has_article(x.path) for x in blocks):
         below = len(article) + 1
         own = {x.places[:below] for x in kept if _block_key(x) not in template}
@@ -289,6 +429,7 @@ def host_wrappers(web_pages: DataFrame, host_pages: int = 12) -> DataFrame:
 
     def infer(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = infer_wrapper(rows.sort_values("slot")["html"].tolist())
+        del wrapper["template"]  # host_templates counts it over all pages
         return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": json.dumps(wrapper)})
 
     return sample.groupBy("host").applyInPandas(infer, "host string, wrapper string")

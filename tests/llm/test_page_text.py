@@ -1,6 +1,6 @@
 import pytest
 
-from grimoire.llm.page_text import align, extract_main_text, fold, infer_wrapper, main_text, read
+from grimoire.llm.page_text import align, extract_main_text, fold, infer_wrapper, main_text, match, read
 
 # Made-up pages of one site.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="comment">
@@ -106,3 +106,23 @@ def test_parts_of_an_article(part, text):
     page = f"<body><nav>Menu</nav><article><h1>Title</h1><p>A paragraph that is long enough.</p>{part}</article></body>"
     found = main_text(page, {"wrapper": "", "article": ["?"], "template": []})
     assert found == "Title\nA paragraph that is long enough." + (text and f"\n{text}")
+
+
+def test_match_finds_places_in_order():
+    assert align(["a", "b"], ["(a)+", "b"]) == ["(a)+", "b"]
+    assert match("a b c b c a d".split(), "!a (b c)+ (a)?") == [0, 1, 2, 1, 2, 3, None]
+
+
+@pytest.mark.parametrize("names", ["", " class='x{}'"])
+def test_menus_that_differ_from_page_to_page(spark, names):
+    # Made-up pages without article element: the menu changes, and the text lies in several divisions.
+    def source(i):
+        menu = "".join(f"<p><a href='/{k}'>Topic {k}</a></p>" for k in range(i, i + 2 + i % 3))
+        parts = "".join(f"<div{names.format('b')}><p>Part {k} of text {i}.</p></div>" for k in range(3))
+        links = f"<div{names.format('b')}><p><a href='/'>Source {i}</a></p></div>" if i == 7 else ""
+        return f"<body><div{names.format('a')}>{menu}</div>{parts}{links}</body>"
+
+    rows = [(i, f"http://a.example/{i}", source(i)) for i in range(20)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = lambda i: "\n".join([f"Part {k} of text {i}." for k in range(3)] + ["Source 7"] * (i == 7))
+    assert {r["page_id"]: r["text"] for r in found} == {i: text(i) for i in range(20)}
